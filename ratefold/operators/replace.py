@@ -13,8 +13,9 @@ date partition it touches and then swaps those partitions in:
 2. Stored rows of touched dates are read (partition pruning keeps the scan
    to those folders), the replaced feed days are anti-joined away, and the
    batch is added.  Counts of deleted and loaded rows are taken here.
-3. The new partitions go to the run's staging folder first, because a plan
-   cannot overwrite the folders it is reading.
+3. The new partitions go to the run's staging folder first (one plain
+   Parquet dataset), so the target is only changed by a plan that reads a
+   finished staging copy, never the folders it replaces.
 4. Staging is published with dynamic partition overwrite; touched dates
    left without rows are emptied explicitly.
 
@@ -82,7 +83,7 @@ def new_partitions(
 
 def publish(spark: SparkSession, staging: str, target: str, touched: set) -> None:
     """Swap the staged partitions into the target; empty touched dates without rows."""
-    staged = spark.read.parquet(staging).select(*TARGET_COLUMNS)
+    staged = tables.read_target(spark, staging)
     tables.overwrite_partitions(staged, target)
     present = tables.distinct_dates(staged, TARGET_PARTITION)
     tables.empty_partitions(spark, target, sorted(touched - present))
@@ -103,6 +104,6 @@ def replace_days(
     """
     current = tables.read_target(spark, target)
     parts = new_partitions(current, days, batch, keep_added)
-    parts.repartition(TARGET_PARTITION).write.mode("overwrite").partitionBy(TARGET_PARTITION).parquet(staging)
+    parts.write.mode("overwrite").parquet(staging)
     touched = tables.distinct_dates(touched_dates(days, batch), "_d")
     publish(spark, staging, target, touched)

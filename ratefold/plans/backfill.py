@@ -51,7 +51,7 @@ def backfill(
     end: str,
     as_of: str,
     run_id: str,
-    dates_per_part: int = 31,
+    parts: int = 1,
     stop_after_parts: int | None = None,
 ) -> DataFrame:
     """Load all pending days; returns one row per pending day of the run.
@@ -68,7 +68,8 @@ def backfill(
 
     # The run dates of the plan, in order: bounded by the calendar span.
     dates = sorted(tables.distinct_dates(todo, "run_date"))
-    chunks = [dates[i : i + dates_per_part] for i in range(0, len(dates), dates_per_part)]
+    size = max(1, -(-len(dates) // max(1, parts)))
+    chunks = [dates[i : i + size] for i in range(0, len(dates), size)]
     results = []
     added = []
     for k, chunk in enumerate(chunks):

@@ -189,12 +189,15 @@ def plan(
             "detail",
         )
     )
-    # Counts are materialised before the target changes.
+    # Counts are materialised before the target changes; the rest of the plan
+    # reads the stored outcomes instead of re-checking the files.
     outcomes.write.mode("overwrite").parquet(part.outcomes)
     outcomes = spark.read.parquet(part.outcomes)
+    ok_days = outcomes.where(F.col("outcome") == "loaded").select(*DAY, "fetch_id")
+    add = staged.join(ok_days.select("fetch_id"), "fetch_id", "left_semi")
 
     parts = new_partitions(current, ok_days, add, keep_added)
-    parts.repartition(TARGET_PARTITION).write.mode("overwrite").partitionBy(TARGET_PARTITION).parquet(part.partitions)
+    parts.write.mode("overwrite").parquet(part.partitions)
     touched_dates(ok_days, add).where(F.col("_d").isNotNull()).write.mode("overwrite").parquet(part.touched)
     add.select(*TARGET_COLUMNS).write.mode("overwrite").parquet(part.added)
 

@@ -157,7 +157,12 @@ def backfill_quotes(spark: SparkSession, sf_dir: str, end: str = DEFAULT_END, as
 
 
 def resume_backfill(
-    spark: SparkSession, sf_dir: str, end: str = DEFAULT_END, as_of: str = DEFAULT_AS_OF, stop_after_parts: int = 2
+    spark: SparkSession,
+    sf_dir: str,
+    end: str = DEFAULT_END,
+    as_of: str = DEFAULT_AS_OF,
+    parts: int = 3,
+    stop_after_parts: int = 1,
 ) -> DataFrame:
     """A backfill stopped after some parts, then run again to the end."""
     loc = seeded_location(spark, sf_dir, "resume_backfill")
@@ -171,10 +176,10 @@ def resume_backfill(
         as_of,
     )
     try:
-        B.backfill(*args, run_id="resume", stop_after_parts=stop_after_parts)
+        B.backfill(*args, run_id="resume", parts=parts, stop_after_parts=stop_after_parts)
     except B.StopRequested:
         pass
-    return B.backfill(*args, run_id="resume")
+    return B.backfill(*args, run_id="resume", parts=parts)
 
 
 def latest_day(as_of: str) -> F.Column:

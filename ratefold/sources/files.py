@@ -172,16 +172,21 @@ def parse_lines(lines: DataFrame, schema: T.StructType, keep: list[str]) -> Data
     field is NULL and a bad integer becomes NULL while the other fields keep
     their text.  The integer code is kept only when its text is ASCII digits,
     since the JVM integer parser also takes signs and non-ASCII digits.
+
+    The parse sits inside a generator (``inline``), so it runs exactly once
+    per line: filters on the parsed fields stay above it instead of copying
+    the parser into every predicate.
     """
-    parsed = F.from_csv(F.col("line"), schema.simpleString(), CSV_OPTIONS)
+    parsed = F.inline(F.array(F.from_csv(F.col("line"), schema.simpleString(), CSV_OPTIONS)))
+    raw_code = F.try_element_at(F.split(F.col("line"), ";", -1), F.lit(2)).alias("_raw_code")
+    out = lines.select(*keep, "line_no", raw_code, parsed)
     cols = []
     for f in schema.fields:
-        c = parsed[f.name]
+        c = F.col(f.name)
         if f.name == "coMoeda" and isinstance(f.dataType, T.IntegralType):
-            raw = F.try_element_at(F.split(F.col("line"), ";", -1), F.lit(2))
-            c = F.when(raw.rlike(DIGITS), c)
+            c = F.when(F.col("_raw_code").rlike(DIGITS), c)
         cols.append(c.alias(f.name))
-    return lines.select(*keep, "line_no", *cols)
+    return out.select(*keep, "line_no", *cols)
 
 
 def scan_payloads(

@@ -128,7 +128,7 @@ class StreamLoad:
         loaded = new_rows.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("loaded"))
 
         staging = f"{bdir}/partitions"
-        parts.repartition(TARGET_PARTITION).write.mode("overwrite").partitionBy(TARGET_PARTITION).parquet(staging)
+        parts.write.mode("overwrite").parquet(staging)
         touched = tables.distinct_dates(touched_df, "_d")
 
         if not tables.exists(spark, f"{bdir}/audit_rows"):
