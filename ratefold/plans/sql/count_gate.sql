@@ -6,6 +6,6 @@ WITH v AS (
     CASE WHEN n IS NULL THEN 'error' WHEN n >= 1000 THEN 'valido' ELSE 'nvalido' END AS verdict,
     CASE WHEN n IS NULL THEN NULL WHEN n >= 1000 THEN 'Quantidade OK' ELSE 'Quantidade não OK' END AS message
 FROM v)
-SELECT source_id, arg_max(snapshot_id, (fetched_at, snapshot_id)) AS snapshot_id, arg_max(n, (fetched_at, snapshot_id)) AS n,
-    arg_max(verdict, (fetched_at, snapshot_id)) AS verdict, arg_max(message, (fetched_at, snapshot_id)) AS message
-FROM j GROUP BY source_id
+SELECT source_id, snapshot_id, n, verdict, message
+FROM (SELECT *, row_number() OVER (PARTITION BY source_id ORDER BY fetched_at DESC, snapshot_id DESC) AS r FROM j)
+WHERE r = 1

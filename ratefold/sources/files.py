@@ -46,6 +46,11 @@ def line_text(lines: DataFrame) -> Column:
     return F.concat_ws(";", *[F.col(f) for f in FIELDS])
 
 
+def latin1_safe(text: Column) -> Column:
+    """Characters a Latin-1 file cannot hold become '?', as Latin-1 encoders write them."""
+    return F.regexp_replace(text, "[^\\x{00}-\\x{FF}]", "?")
+
+
 def replay_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
     """Replay the fetch log as responses: one row per fetch with its payload.
 
@@ -74,7 +79,7 @@ def replay_fetches(fetches: DataFrame, lines: DataFrame) -> DataFrame:
             "fetched_at",
             "status",
             outcome.alias("outcome"),
-            F.when(status == 200, F.encode(body, FILE_CHARSET)).alias("content"),
+            F.when(status == 200, F.encode(latin1_safe(body), FILE_CHARSET)).alias("content"),
         )
     )
 
@@ -128,7 +133,7 @@ def land_payloads(payloads: DataFrame, landing: str) -> None:
     spark = payloads.sparkSession
     new = payloads.select(*LANDED_COLUMNS)
     merged = new
-    if tables.exists(spark, landing):
+    if tables.folder_exists(spark, landing, LANDED_SCHEMA):
         dates = new.select("run_date").distinct()
         old = read_landed(spark, landing).join(dates, "run_date", "left_semi")
         kept = old.join(new.select("feed_id", "run_date"), ["feed_id", "run_date"], "left_anti")

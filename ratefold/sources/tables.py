@@ -51,6 +51,20 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def folder_exists(spark: SparkSession, path: str, schema) -> bool:
+    """True when ``path`` exists as a dataset folder.
+
+    Datasets written with dynamic partition overwrite carry no _SUCCESS
+    marker at their root, so this checks the folder itself: with a given
+    schema, Spark resolves the path without reading any file.
+    """
+    try:
+        spark.read.schema(schema).parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and run tables."""
     root = spark.conf.get("spark.checkpoint.dir", None)

@@ -84,9 +84,10 @@ def test_server_error_is_audited_with_its_status(spark, scratch):
 def test_audit_ids_increase_over_runs(spark, scratch):
     loc = seeded(spark, scratch)
     run(spark, loc, [1], fetch_id=1)
+    first = tables.read_audit(spark, loc.audit).first()["coControleExecucao"]
     run(spark, loc, [1], fetch_id=2)
-    ids = [r[0] for r in tables.read_audit(spark, loc.audit).orderBy("dtExecucao").select("coControleExecucao").collect()]
-    assert len(ids) == len(set(ids)) == 2 and ids[0] < ids[1]
+    ids = [r[0] for r in tables.read_audit(spark, loc.audit).select("coControleExecucao").collect()]
+    assert len(ids) == len(set(ids)) == 2 and max(ids) > first == min(ids)
 
 
 def test_stopped_publish_is_repaired_by_running_again(spark, scratch):
