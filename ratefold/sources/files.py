@@ -42,8 +42,14 @@ def spark_charset(name: str | None) -> str:
 
 
 def line_text(lines: DataFrame) -> Column:
-    """A logged line as file text: its non-NULL fields joined by ';'."""
-    return F.concat_ws(";", *[F.col(f) for f in FIELDS])
+    """A logged line as file text: its fields joined by ';'.
+
+    A line ends after its last non-NULL field; a NULL before that is written
+    as an empty field, so every field keeps its position in the file.
+    """
+    last = F.greatest(*[F.when(F.col(f).isNotNull(), F.lit(i + 1)) for i, f in enumerate(FIELDS)])
+    padded = F.array(*[F.coalesce(F.col(f), F.lit("")) for f in FIELDS])
+    return F.array_join(F.slice(padded, F.lit(1), F.coalesce(last, F.lit(0))), ";")
 
 
 def latin1_safe(text: Column) -> Column:
