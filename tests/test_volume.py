@@ -9,6 +9,7 @@ from ratefold.streaming.gate import SNAPSHOT_SCHEMA, run_gate
 
 
 def snapshots(spark, bodies):
+    """Snapshot rows around made-up bodies; URLs and records are invented."""
     t0 = dt.datetime(2025, 4, 24, 0, 30)
     rows = [(i + 1, 9, "https://feed.example/records.json", t0 + dt.timedelta(hours=i), 200, "application/json", b)
             for i, b in enumerate(bodies)]
