@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratefold.sources.tables import work_root
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table of a folder; the path may be in any store that Spark reads."""
@@ -14,17 +15,8 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def scratch(spark: SparkSession) -> str:
-    """A new folder for one table, under the session's ``spark.checkpoint.dir``.
-
-    That setting names a folder shared by all executors. Only a local session
-    may leave it unset; it then gets a temporary folder of this machine.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.gettempdir()
-    return f"{root.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    """A new folder for one table, under the folder that the session's executors share."""
+    return f"{work_root(spark)}/corpus-{uuid.uuid4().hex}"
 
 
 def stored(frame: DataFrame, compression: str = "zstd") -> DataFrame:
