@@ -13,6 +13,7 @@ folders present in the written data.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,10 +67,16 @@ def folder_exists(spark: SparkSession, path: str, schema) -> bool:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and run tables."""
+    """The shared folder the cluster names for checkpoints and run tables.
+
+    Only a session on a local master may leave ``spark.checkpoint.dir`` unset;
+    its run tables then go to this machine's temporary folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for run tables")
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+        root = tempfile.gettempdir()
     return root.rstrip("/")
 
 
