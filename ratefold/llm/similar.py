@@ -31,6 +31,8 @@ ORDERS = 3
 #: Sets, and n-grams in them, that one block of a comparison holds.
 BLOCK_SETS = 256
 BLOCK_TOKENS = 1_000_000
+#: Size of the map of document ids by which the second reading skips texts; a prime number of bits.
+MAP_BITS = 16_777_213
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,13 +71,15 @@ def _list(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 class Prefixes:
     """Prefix candidates for similarities of at least ``percent`` under numbered orders.
 
-    A class holds somewhat more of a set than its prefix; whole classes are
-    taken until the prefix is covered, as ranks within a class need counts.
+    A class holds up to ``slack`` times as much of a set as its prefix; whole
+    classes are taken until the prefix is covered, as ranks within a class need
+    counts. The more n-grams documents share by chance, the more slack it takes
+    for a prefix to fill with rare ones.
     """
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, slack: float):
         self.percent = percent
-        self.shift = 64 - max(1, int(math.log2(100 / (1.2 * max(1, 100 - percent)))))
+        self.shift = 64 - max(1, int(math.log2(100 / (slack * max(1, 100 - percent)))))
 
     def prefix(self, size: np.ndarray) -> np.ndarray:
         return size - -(-self.percent * size // 100) + 1
@@ -99,11 +103,13 @@ class Prefixes:
 
     def edges(self, sets: DataFrame) -> DataFrame:
         """Links ``a``, ``b`` that join all sets of a ``part`` which share a prefix token."""
-        kind = F.shiftrightunsigned("token", self.shift).cast("int")
-        rows = sets.select("part", "set", "prefix", "ends", F.explode("tokens").alias("token"))
-        rows = rows.select("part", "set", "prefix", "token", kind.alias("kind"), F.get("ends", kind).alias("before"), (F.get("ends", kind + 1) - F.get("ends", kind)).alias("own"))
+        rows = sets.select("part", "set", F.explode("tokens").alias("token")).repartition("part", "token")
         shared = rows.groupBy("part", "token").agg(F.count(F.lit(1)).alias("sets"), F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high").drop("low", "high")
-        ranked = rows.join(shared, ["part", "token"]).distinct().selectExpr("part", "set", "token", "prefix", "before + own - count(1) over (partition by set, kind) + row_number() over (partition by set, kind order by sets, token) as place")
+        several = rows.join(shared, ["part", "token"]).distinct()
+        kind = F.shiftrightunsigned("token", self.shift).cast("int")
+        sizes = sets.select("set", "prefix", "ends").dropDuplicates(["set"])
+        placed = several.join(sizes, "set").select("part", "set", "token", "sets", "prefix", kind.alias("kind"), F.get("ends", kind).alias("before"), (F.get("ends", kind + 1) - F.get("ends", kind)).alias("own"))
+        ranked = placed.selectExpr("part", "set", "token", "prefix", "before + own - count(1) over (partition by set, kind) + row_number() over (partition by set, kind order by sets, token) as place")
         kept = stored(ranked.where("place <= prefix").select("part", "set", "token"))
         hubs = kept.groupBy("part", "token").agg(F.min("set").alias("hub"), F.max("set").alias("high")).where("hub <> high").drop("high")
         return kept.join(hubs, ["part", "token"]).where("set <> hub").select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct()
@@ -168,7 +174,7 @@ def _verified(sets: DataFrame, percent: int) -> DataFrame:
     return dealt.repartition("part", "x", "y").sortWithinPartitions("part", "x", "y").mapInArrow(compare, "a bigint, b bigint")
 
 
-def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack: float = 1.25) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
     Two documents are linked when their sets of distinct n-grams of lower-cased
@@ -177,8 +183,9 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     document with fewer than n words has its whole sequence as its only n-gram. One
     without words, or with a NULL text, has none and is linked with nothing.
     Repeated rows are returned as often as they occur; other columns are ignored.
+    ``slack`` changes the work, not the result; see ``Prefixes``.
     """
-    prefixes = Prefixes(percent)
+    spark, prefixes = documents.sparkSession, Prefixes(percent, slack)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,25 +199,31 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     filled = known.where("size > 0")
     parts = components(prefixes.edges(filled.withColumn("part", F.lit(0).cast("bigint"))))
 
+    copies = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    bit = copies.join(parts.select(F.col("node").alias("set")), "set").select((F.pmod("doc_id", F.lit(MAP_BITS)) + 1).alias("bit"))
+    pieces = bit.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    wanted = spark.sparkContext.broadcast({r.bucket: bytes(r.bits) for r in pieces})  # MAP_BITS at most
+
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = 8 * 4096
+        bits = np.zeros((MAP_BITS // size + 1) * size // 8, dtype=np.uint8)
+        for bucket, piece in wanted.value.items():
+            bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(piece, dtype=np.uint8)
         for batch in batches:
-            for rows, data, offsets in text_slices(batch, "text"):
+            place = batch.column("doc_id").fill_null(0).to_numpy() % MAP_BITS
+            chosen = batch.filter(pa.array((bits[place >> 3] >> (place & 7)) & 1 == 1))
+            for _, data, offsets in text_slices(chosen, "text"):
                 token, bounds = shingles(data, offsets, n)
-                same = pa.array(_set_ids(token, bounds) == rows.column("set").to_numpy())
-                yield pa.record_batch({"set": rows.column("set"), "grams": _list(token.view(np.int64), bounds)}).filter(same)
+                columns = {"set": pa.array(_set_ids(token, bounds)), "grams": _list(token.view(np.int64), bounds)}
+                for order in range(1, ORDERS):
+                    columns |= {f"{name}_{order}": column for name, column in prefixes.columns(token, bounds, order).items()}
+                yield pa.record_batch(columns)
 
-    copies = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    chosen = copies.join(parts.select(F.col("node").alias("set")), "set")
-    sets = stored(texts.join(chosen.hint("shuffle_hash"), "doc_id").select("set", "text").mapInArrow(again, "set bigint, grams array<bigint>").dropDuplicates(["set"]))
+    orders = "".join(f", prefix_{k} bigint, tokens_{k} array<bigint>, ends_{k} array<bigint>" for k in range(1, ORDERS))
+    sets = stored(texts.mapInArrow(again, f"set bigint, grams array<bigint>{orders}"))
     for order in range(1, ORDERS):
-
-        def reorder(batches: Iterator[pa.RecordBatch], order: int = order) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                bounds = np.concatenate([[0], np.cumsum(batch.column("grams").value_lengths().to_numpy())]).astype(np.int64)
-                yield pa.record_batch({"part": batch.column("part"), "set": batch.column("set")} | prefixes.columns(batch.column("grams").flatten().to_numpy().view(np.uint64), bounds, order))
-
-        grouped = sets.join(parts.select(F.col("node").alias("set"), F.col("component").alias("part")), "set")
-        parts = components(prefixes.edges(grouped.select("part", "set", "grams").mapInArrow(reorder, f"part bigint, set bigint, {lists}")))
+        lists = [F.col(f"{name}_{order}").alias(name) for name in ("prefix", "tokens", "ends")]
+        parts = components(prefixes.edges(sets.select("set", *lists).join(parts.select(F.col("node").alias("set"), F.col("component").alias("part")), "set")))
 
     grouped = sets.join(parts.select(F.col("node").alias("set"), F.col("component").alias("part")), "set")
     linked = components(_verified(grouped, percent)).select(F.col("node").alias("set"), "component")
@@ -230,4 +243,4 @@ def one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
 
 def documents_by_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of ``documents`` linked by 90 percent of common three-word shingles."""
-    return similar_documents(read(spark, folder, "documents"), n=3, percent=90)
+    return similar_documents(read(spark, folder, "documents"), n=3, percent=90, slack=2.5)
