@@ -141,9 +141,10 @@ def mined_words(sample: DataFrame, limit: int = MINED_WORDS) -> list[str]:
     toxic, clean = (n + 1 for n in sizes)
     word = F.explode(F.array_distinct(F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[\x00-\x60\x7B-\x7F]+")))
     counted = sample.select("label", word.alias("word")).where("word <> ''").groupBy("word").agg(F.count_if(F.col("label") == 1).alias("t"), F.count_if(F.col("label") == 0).alias("c"))
-    share, other = (F.col("t") + 0.5) / toxic, (F.col("c") + 0.5) / clean
-    sure = (share - other) / F.sqrt(share / toxic + other / clean)
-    found = counted.where((sure > 5) & (share > 8 * other))  # chance alone leaves no word at five deviations.orderBy(sure.desc(), "word").limit(limit)
+    base, share = toxic / (toxic + clean), (F.col("t") + 0.01) / (F.col("t") + F.col("c") + 0.02)
+    # Log-likelihood of the word's counts over chance; no word of a large vocabulary gets near 10 by luck.
+    sure = F.col("t") * F.log(share / base) + F.col("c") * F.log((1 - share) / (1 - base))
+    found = counted.where((share > 2 * base) & (sure > 10)).orderBy(sure.desc(), "word").limit(limit)
     return [r.word for r in found.select("word").collect()]
 
 
