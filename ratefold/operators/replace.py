@@ -70,9 +70,11 @@ def new_partitions(
     they are re-added where this part's deletions would remove them, so a run
     committed in parts ends exactly like a run done in one go.
     """
-    touched = touched_dates(days, batch)
+    # Literal dates, unlike a join, let the scan skip all other date folders; a run touches calendar days only.
+    touched = [r[0] for r in touched_dates(days, batch).collect()]
+    stored_date = F.col(TARGET_PARTITION)
+    in_touched = current.where(stored_date.isin([t for t in touched if t is not None]) | (stored_date.isNull() if None in touched else F.lit(False)))
     d = days.select(*DAY)
-    in_touched = current.join(touched, current["dtReferencia"].eqNullSafe(touched["_d"]), "left_semi")
     kept = in_touched.join(d, _on_day(in_touched, d), "left_anti")
     out = kept.select(*TARGET_COLUMNS).unionByName(batch.select(*TARGET_COLUMNS))
     if keep_added is not None:

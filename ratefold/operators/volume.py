@@ -20,8 +20,14 @@ def unique_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def array_length(body: Column) -> Column:
-    """Element count when the body is a top-level JSON array, else NULL."""
-    return F.json_array_length(body).cast("bigint")
+    """Element count when the whole body is one JSON array, else NULL.
+
+    Spark's JSON functions stop at the end of the first value and accept single
+    quotes. Text after the array shows when the body is put inside an array and
+    an object; a strict parse refuses the quotes.
+    """
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), body, F.lit("}")))) == 1)
+    return F.when(alone & F.try_parse_json(body).isNotNull(), F.json_array_length(body)).cast("bigint")
 
 
 def inspect_payload(snapshots: DataFrame) -> DataFrame:

@@ -145,7 +145,7 @@ def land_payloads(payloads: DataFrame, landing: str) -> None:
         kept = old.join(new.select("feed_id", "run_date"), ["feed_id", "run_date"], "left_anti")
         merged = new.unionByName(kept)
     (
-        merged.repartition("run_date")
+        merged.hint("rebalance", "run_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_date")

@@ -111,7 +111,7 @@ def seed_target(rows: DataFrame, target: str) -> None:
     """Write a whole quote table as the target, partitioned by date."""
     (
         rows.select(*TARGET_COLUMNS)
-        .repartition(TARGET_PARTITION)
+        .hint("rebalance", TARGET_PARTITION)
         .write.mode("overwrite")
         .partitionBy(TARGET_PARTITION)
         .parquet(target)
@@ -126,7 +126,7 @@ def append_target(rows: DataFrame, target: str) -> None:
     """Append rows by column name, keeping duplicates; nothing is rewritten."""
     (
         rows.select(*TARGET_COLUMNS)
-        .repartition(TARGET_PARTITION)
+        .hint("rebalance", TARGET_PARTITION)
         .write.mode("append")
         .partitionBy(TARGET_PARTITION)
         .parquet(target)
@@ -134,17 +134,18 @@ def append_target(rows: DataFrame, target: str) -> None:
 
 
 def append_audit(rows: DataFrame, audit: str) -> None:
-    rows.select(*AUDIT_COLUMNS).coalesce(1).write.mode("append").parquet(audit)
+    rows.select(*AUDIT_COLUMNS).write.mode("append").parquet(audit)
 
 
 def overwrite_partitions(rows: DataFrame, target: str) -> None:
     """Replace exactly the date folders present in ``rows``.
 
-    One task writes each date, so a date folder gets one file per write.
+    Rows are gathered by date, and adaptive execution splits a large date over
+    several tasks, so small dates get one file and large ones are not held up.
     """
     (
         rows.select(*TARGET_COLUMNS)
-        .repartition(TARGET_PARTITION)
+        .hint("rebalance", TARGET_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(TARGET_PARTITION)

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ratefold.operators.replace import new_partitions
 from ratefold.plans.loads import load_quotes
 from ratefold.sources import tables
 from tests.inputs import EDGE_LINES, fetch, fetches_df, lines_df, quote, store_df
@@ -103,3 +104,18 @@ def test_stopped_publish_is_repaired_by_running_again(spark, scratch):
     loads.run_part(spark, part, f, lines, loc, "lenient", "2024-01-16 20:00:00")
     assert counts(spark, loc) == (3, 1, 0)
     assert tables.read_audit(spark, loc.audit).count() == 1
+
+
+def test_replacing_a_day_reads_only_touched_folders(spark, scratch, capsys):
+    target, day = f"{scratch}/target", dt.date(2025, 3, 4)
+    rows = spark.range(400).selectExpr("id feed_id", "if(id = 9, null, date_add(date'2025-03-01', cast(id % 30 as int))) dtReferencia")
+    tables.seed_target(tables.with_defaults(rows, {}), target)
+    current = tables.read_target(spark, target)
+    days = spark.createDataFrame([(3, day)], "feed_id bigint, run_date date")
+    new = new_partitions(current, days, current.where("false"))
+    assert {r.dtReferencia for r in new.select("dtReferencia").collect()} == {day}
+    new.explain("formatted")
+    filters = [line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters")]
+    assert filters and all("2025-03-04" in line for line in filters)
+    undated = current.where("dtReferencia is null").select("*")
+    assert new_partitions(current, days, undated).where("dtReferencia is null").count() == 2

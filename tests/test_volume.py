@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from ratefold.operators import volume as V
 from ratefold.streaming.gate import SNAPSHOT_SCHEMA, run_gate
 
@@ -52,3 +54,10 @@ def test_stream_judges_each_snapshot_once_and_restarts(spark, scratch):
     out = run_gate(spark, os.path.join(src, "*"), sink, ckpt)
     got = sorted((r["snapshot_id"], r["verdict"]) for r in out.collect())
     assert got == [(1, "valido"), (2, "nvalido"), (3, "error")]
+
+
+def test_only_a_whole_body_counts_as_an_array(spark):
+    bodies = {"[1,2] xyz": None, '[{"a":1}]}': None, "['a']": None, "[1]]": None, "[1],[2]": None, "{}": None, " [1, 2]\n": 2, "[]": 0, '["]", {"b": [1]}]': 2}
+    rows = spark.createDataFrame([(body,) for body in bodies], "body string")
+    found = {r.body: r.n for r in rows.select("body", V.array_length(F.col("body")).alias("n")).collect()}
+    assert found == bodies
