@@ -103,7 +103,8 @@ class Prefixes:
 
     def edges(self, sets: DataFrame) -> DataFrame:
         """Links ``a``, ``b`` that join all sets of a ``part`` which share a prefix token."""
-        rows = sets.select("part", "set", F.explode("tokens").alias("token")).repartition("part", "token")
+        # Both uses of the rows need the same conditions, or Spark shuffles them once for each.
+        rows = sets.where("set is not null").select("part", "set", F.explode("tokens").alias("token")).repartition("part", "token")
         shared = rows.groupBy("part", "token").agg(F.count(F.lit(1)).alias("sets"), F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high").drop("low", "high")
         several = rows.join(shared, ["part", "token"]).distinct()
         kind = F.shiftrightunsigned("token", self.shift).cast("int")
@@ -192,12 +193,13 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 token, bounds = shingles(data, offsets, n)
-                yield pa.record_batch({"doc_id": rows.column("doc_id"), "size": pa.array(np.diff(bounds)), "set": pa.array(_set_ids(token, bounds))} | prefixes.columns(token, bounds, 0))
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "size": pa.array(np.diff(bounds)), "part": pa.array(np.zeros(len(bounds) - 1, dtype=np.int64)), "set": pa.array(_set_ids(token, bounds))} | prefixes.columns(token, bounds, 0))
 
     lists = "prefix bigint, tokens array<bigint>, ends array<bigint>"
-    known = stored(texts.mapInArrow(first, f"doc_id bigint, size bigint, set bigint, {lists}"))
+    # The first order's only part is a stored column: Spark would drop a constant from the keys and shuffle again.
+    known = stored(texts.mapInArrow(first, f"doc_id bigint, size bigint, part bigint, set bigint, {lists}"))
     filled = known.where("size > 0")
-    parts = components(prefixes.edges(filled.withColumn("part", F.lit(0).cast("bigint"))))
+    parts = components(prefixes.edges(filled))
 
     copies = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     bit = copies.join(parts.select(F.col("node").alias("set")), "set").select((F.pmod("doc_id", F.lit(MAP_BITS)) + 1).alias("bit"))
