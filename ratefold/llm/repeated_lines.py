@@ -1,86 +1,126 @@
-r"""Line deduplication: passages that the corpus has had before are removed.
+r"""Text deduplication: passages that the corpus has had before are removed.
 
-Winnowing over line hashes. A window is the shortest run of lines from one line
-on, forwards or backwards, that has ``MIN_WORDS`` words; its least line hash is
-its fingerprint. Any repeated passage of that many words holds whole windows,
-and these have the same fingerprints wherever the passage stands, whatever
-stands around it. Positions with the same fingerprint and the same lines around
-it are joined to the first of them in the corpus. The windows of a passage
-overlap, forwards to its last and backwards to its first line, so together
-they reach from end to end. The first copy stays, later ones go.
+A passage is a run of ``MIN_WORDS`` or more words; it may start and end anywhere
+in a line. Only few texts hold a repeated one, and winnowing finds them: every
+run of that many words is represented by the least hash of the short word
+n-grams in it. Equal runs have equal representatives, whatever stands around
+them, and neighbouring runs mostly share theirs, so a text has few.
+
+Where a representative occurs more than once, the runs themselves are hashed and
+each is compared with the first of its kind in the corpus. The repeated runs of
+a passage overlap and so reach exactly from its first to its last word. The first
+copy stays, later ones go.
 
 Everything is DataFrame expressions. A passage in a third of all documents
-adds one row per copy; copies are never paired with each other.
+adds some rows per copy; copies are never paired with each other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.llm.tables import read
+from ratefold.llm.tables import read, stored
 
 MIN_WORDS = 50
+#: Words in the n-grams that represent longer runs.
+GRAM = 8
+BLANKS = " \t\n\x0b\x0c\r"
+
+
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _hashes(text: str) -> Column:
+    """The hash of each word."""
+    return F.transform(F.split(F.btrim(text, F.lit(BLANKS)), r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
+
 
+def _combined(values: Column, offsets: list[int], function: Callable[..., Column]) -> Column:
+    """``function`` of the values at these offsets from each position; those past the end are NULL."""
+    return _with(values, lambda a: F.transform(a, lambda _, i: function(*(F.get(a, i + k) for k in offsets))))
 
-def _windows(lines: DataFrame, backwards: bool, min_words: int) -> DataFrame:
-    """The window of each line that has enough words on that side."""
-    order = F.col("words_after") if backwards else F.col("words_before")
-    frame = Window.partitionBy("id", "version").orderBy(order).rangeBetween(0, min_words - 1)
-    hashes = F.array_sort(F.collect_list(F.struct("line", "hash")).over(frame))
-    return (
-        lines.select("id", "version", hashes.alias("span"), F.sum("words").over(frame).alias("words"))
-        .where(F.col("words") >= min_words)
-        .select("id", "version", F.get("span.line", F.lit(0)).alias("first"), F.element_at("span.line", -1).alias("last"), F.array_min("span.hash").alias("fingerprint"), F.xxhash64("span.hash").alias("lines"))
-    )
+
+def _representatives(text: str, min_words: int) -> Column:
+    """``hash``, ``first`` and ``last``: the runs that start at these words have the same representative."""
+    gram = min(GRAM, min_words - 1)
+    width = min_words - gram + 1
+    step = math.isqrt(width - 1) + 1
+    grams = _combined(_hashes(text), list(range(gram)), F.xxhash64)
+    least = _combined(grams, list(range(step)), F.least)
+    least = _combined(least, sorted({*range(0, width - step, step), width - step}), F.least)
+
+    def changes(a: Column) -> Column:
+        runs = F.slice(a, 1, F.greatest(F.size(a) - min_words + 1, F.lit(0)))
+        marked = F.transform(runs, lambda x, i: F.when((i == 0) | (x != F.get(a, i - 1)), F.struct(x.alias("hash"), i.alias("first"))))
+        return _with(F.filter(marked, lambda x: x.isNotNull()), lambda m: F.transform(m, lambda x, i: F.struct(x["hash"].alias("hash"), x["first"].alias("first"), (F.coalesce(F.get(m, i + 1)["first"], F.size(a) - min_words + 1) - 1).alias("last"))))
+
+    return _with(least, changes)
 
 
 def _version(text: str) -> Column:
     return F.xxhash64(F.col(text))
 
 
-def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``id``, ``version`` (a hash of the text) and ``removed``, the positions of the lines to remove, from 0.
+def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``id``, ``version`` (a hash of the text) and ``removed``: ``first`` and ``last`` word of each passage to remove, from 0.
 
-    Only documents with such lines are listed. The order of the corpus is that
+    Only documents with such passages are listed. The order of the corpus is that
     of ``doc_id``; a copy that overlaps the first one in the same text stays.
     """
-    counted = F.transform(F.split("text", "\n"), lambda line: F.struct(F.xxhash64(line).alias("hash"), F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")).alias("words")))
-    lines = (
-        documents.select(F.col("doc_id").cast("bigint").alias("id"), _version("text").alias("version"), F.posexplode(counted).alias("line", "item"))
-        .select("id", "version", "line", "item.hash", "item.words")
-        .where("words > 0")
-        .repartition("id", "version")
-        .dropDuplicates(["id", "version", "line"])
-    )
-    text = Window.partitionBy("id", "version")
-    before = F.sum("words").over(text.orderBy("line")) - F.col("words")
-    after = F.sum("words").over(text.orderBy(F.desc("line"))) - F.col("words")
-    lines = lines.withColumn("words_before", before).withColumn("words_after", after)
-    windows = _windows(lines, False, min_words).unionByName(_windows(lines, True, min_words))
-
-    key = ["fingerprint", "lines"]
-    start = windows.groupBy(key).agg(F.min(F.struct("id", "version", "first", "last")).alias("original"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    found = stored(documents.select(F.col("doc_id").cast("bigint").alias("id"), _version("text").alias("version"), F.explode(_representatives("text", min_words)).alias("run")).select("id", "version", "run.*"))
+    # Equal runs of one text that do not overlap can share one stretch only if it is that long.
+    several = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("last") - F.col("first")).alias("stretch")).where((F.col("n") > 1) | (F.col("stretch") >= min_words)).select("hash")
+    stretches = found.join(several, "hash").groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
+
+    same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("id")) & (_version("text") == F.col("version"))
+    doubtful = documents.select("doc_id", "text").join(stretches.hint("shuffle_hash"), same)
+    run = lambda words, i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, min_words)).alias("hash"))
+    runs = _with(_hashes("text"), lambda words: F.flatten(F.transform("stretches", lambda s: F.transform(F.sequence(s["first"], s["last"]), lambda i: run(words, i)))))
+    runs = stored(doubtful.select("id", "version", F.explode(runs).alias("run")).select("id", "version", "run.*"))
+
+    start = runs.groupBy("hash").agg(F.min(F.struct("id", "version", "at")).alias("original"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
     own = F.col("id").eqNullSafe(F.col("original.id")) & (F.col("version") == F.col("original.version"))
-    later = windows.join(start.drop("copies"), key).where(~own | (F.col("first") > F.col("original.last")))
-    return later.groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("removed"))
+    later = runs.join(start, "hash").where(~own | (F.col("at") >= F.col("original.at") + min_words))
+    places = later.groupBy("id", "version").agg(F.array_sort(F.collect_set("at")).alias("at"))
+    opens = F.filter("at", lambda x, i: (i == 0) | (x > F.get("at", i - 1) + min_words))
+    closes = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) > x + min_words))
+    return places.select("id", "version", F.zip_with(opens, closes, lambda a, b: F.struct(a.alias("first"), (b + min_words - 1).alias("last"))).alias("removed"))
+
+
+def _cut(text: str, removed: str) -> Column:
+    """The text without these passages. A line break on either side of a passage stays, else one side's blanks."""
+    pieces = F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++|[\x20\x09-\x0D]++"), F.lit(0))
+    blanks = lambda piece: F.regexp_extract(piece, r"^[\x20\x09-\x0D]*", 0)
+
+    def after(pieces: Column, passage: Column, i: Column) -> Column:
+        start = passage["last"] + 1
+        end = F.coalesce(F.get(removed, i + 1)["first"], F.size(pieces))
+        before, behind = blanks(F.get(pieces, passage["first"])), blanks(F.get(pieces, start))
+        between = F.when(passage["first"] == 0, "").when(before.contains("\n"), before).otherwise(behind)
+        rest = F.array_join(F.slice(pieces, start + 1, end - start), "")
+        return F.when(start < end, F.concat(between, F.ltrim(rest, F.lit(BLANKS)))).otherwise("")
+
+    first = lambda pieces: F.array_join(F.slice(pieces, 1, F.get(removed, F.lit(0))["first"]), "")
+    return _with(pieces, lambda p: F.concat(first(p), F.array_join(F.transform(removed, lambda passage, i: after(p, passage, i)), "")))
 
 
 def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    r"""Each document as a struct ``document``, its text without repeated passages, and ``removed`` line positions.
+    """Each document as a struct ``document``, its text without repeated passages, and ``removed``, their word positions.
 
-    Lines end at ``\n``; blank lines inside a removed passage go with it. A text
-    of repeated passages only becomes empty. A NULL text stays NULL. Rows that
-    repeat a ``doc_id`` and its text count as one document and are cut alike.
+    A text of repeated passages only becomes empty. A NULL text stays NULL. Rows
+    that repeat a ``doc_id`` and its text count as one document and are cut alike.
     """
-    removed = repeated_lines(documents, min_words)
+    removed = repeated_passages(documents, min_words)
     rows = documents.select(F.struct("*").alias("document"))
     same = F.col("document.doc_id").cast("bigint").eqNullSafe(F.col("id")) & (_version("document.text") == F.col("version"))
-    text = F.split("document.text", "\n")
-    left = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), "removed")
-    cut = F.array_join(F.transform(left, lambda line: F.get(text, line)), "\n")
-    kept = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(cut)
-    return rows.join(removed.hint("shuffle_hash"), same, "left").select(F.col("document").withField("text", kept).alias("document"), F.coalesce(F.array_sort("removed"), F.array().cast("array<int>")).alias("removed"))
+    kept = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(_cut("document.text", "removed"))
+    return rows.join(removed.hint("shuffle_hash"), same, "left").select(F.col("document").withField("text", kept).alias("document"), F.coalesce("removed", F.array().cast("array<struct<first:int,last:int>>")).alias("removed"))
 
 
 def drop_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -89,5 +129,5 @@ def drop_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id``, remaining ``text`` and ``removed`` line positions of every row of ``documents``."""
+    """``doc_id``, remaining ``text`` and ``removed`` passages of every row of ``documents``."""
     return without_repeats(read(spark, folder, "documents").select("doc_id", "text")).select("document.doc_id", "document.text", "removed")

@@ -115,6 +115,16 @@ def test_later_copies_of_a_passage_go(documents, empty, texts):
     assert repeated_lines.drop_repeats(empty).count() == 0
 
 
+def test_copies_inside_lines_go_from_edge_to_edge(spark):
+    passage = " ".join(f"p{k}" for k in range(50)).replace("p20 ", "p20\n")
+    short = passage.rpartition(" ")[0]
+    texts = [f"a b {passage} c", f"d\ne {passage} f\ng", f"h\n{passage} i", f"j {passage}\nk", f"l {short} m", passage, " ".join(["n"] * 120)]
+    found = repeated_lines.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    kept = {r.document.doc_id: r.document.text for r in found}
+    assert [kept[k] for k in range(7)] == [texts[0], "d\ne f\ng", "h\ni", "j\nk", texts[4], "", " ".join(["n"] * 50)]
+    assert {r.document.doc_id: [tuple(x) for x in r.removed] for r in found}[1] == [(2, 51)]
+
+
 @pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80), (1, 50)])
 def test_similar_groups_equal_all_pairs(documents, texts, n, percent):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
