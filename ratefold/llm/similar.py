@@ -184,7 +184,8 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack
     document with fewer than n words has its whole sequence as its only n-gram. One
     without words, or with a NULL text, has none and is linked with nothing.
     Repeated rows are returned as often as they occur; other columns are ignored.
-    ``slack`` changes the work, not the result; see ``Prefixes``.
+    Rows with a NULL ``doc_id`` link others like any row; a group of only such rows
+    has a NULL ``component_id``. ``slack`` changes the work, not the result; see ``Prefixes``.
     """
     spark, prefixes = documents.sparkSession, Prefixes(percent, slack)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
@@ -204,7 +205,9 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack
     copies = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     bit = copies.join(parts.select(F.col("node").alias("set")), "set").select((F.pmod("doc_id", F.lit(MAP_BITS)) + 1).alias("bit"))
     pieces = bit.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    wanted = spark.sparkContext.broadcast({r.bucket: bytes(r.bits) for r in pieces})  # MAP_BITS at most
+    wanted = spark.sparkContext.broadcast({r.bucket: bytes(r.bits) for r in pieces if r.bucket is not None})  # MAP_BITS at most
+    # Sets that only texts without an id have are not in the map; all such texts are then read again.
+    nameless = any(r.bucket is None for r in pieces)
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = 8 * 4096
@@ -213,7 +216,8 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack
             bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(piece, dtype=np.uint8)
         for batch in batches:
             place = batch.column("doc_id").fill_null(0).to_numpy() % MAP_BITS
-            chosen = batch.filter(pa.array((bits[place >> 3] >> (place & 7)) & 1 == 1))
+            unnamed = batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+            chosen = batch.filter(pa.array(np.where(unnamed, nameless, (bits[place >> 3] >> (place & 7)) & 1 == 1)))
             for _, data, offsets in text_slices(chosen, "text"):
                 token, bounds = shingles(data, offsets, n)
                 columns = {"set": pa.array(_set_ids(token, bounds)), "grams": _list(token.view(np.int64), bounds)}
@@ -222,7 +226,8 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack
                 yield pa.record_batch(columns)
 
     orders = "".join(f", prefix_{k} bigint, tokens_{k} array<bigint>, ends_{k} array<bigint>" for k in range(1, ORDERS))
-    sets = stored(texts.mapInArrow(again, f"set bigint, grams array<bigint>{orders}"))
+    read_again = texts.mapInArrow(again, f"set bigint, grams array<bigint>{orders}")
+    sets = stored(read_again.dropDuplicates(["set"]) if nameless else read_again)
     for order in range(1, ORDERS):
         lists = [F.col(f"{name}_{order}").alias(name) for name in ("prefix", "tokens", "ends")]
         parts = components(prefixes.edges(sets.select("set", *lists).join(parts.select(F.col("node").alias("set"), F.col("component").alias("part")), "set")))

@@ -143,6 +143,14 @@ def test_similar_groups_equal_all_pairs(documents, texts, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), g) for i, g in enumerate(group)}
 
 
+def test_texts_without_an_id_link_others(spark):
+    base = [f"w{k}" for k in range(100)]
+    changed = lambda *places: " ".join("new" if k in places else word for k, word in enumerate(base))
+    rows = [(1, changed()), (None, changed(20)), (None, changed(20)), (3, changed(20, 60)), (None, "x y z"), (None, "x y z"), (4, "other words")]
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), n=5, percent=85).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 1), (0, 1), (1, 1), (3, 1), (4, 4)]
+
+
 def test_one_document_of_each_group_stays(documents, empty):
     assert {r.doc_id for r in similar.one_of_each(documents).collect()} == {*range(12), 16, 17}
     assert similar.one_of_each(empty).count() == 0
