@@ -3,7 +3,7 @@
 Each ordering turns the vectors by a random rotation, keeps a few coordinates,
 shifts them, and sorts by their position on a Hilbert curve, which keeps near
 points near. The curve of each ordering is cut into ``WINDOWS`` key ranges of
-equal size. A query looks at the ranges around its own in every ordering; what
+equal size, or fewer, so that each holds more vectors than an answer. A query looks at the ranges around its own in every ordering; what
 they hold is ranked by exact distance on the original vectors and merged.
 
 Equal vectors are searched as one, so a vector that fills a third of the table
@@ -27,6 +27,7 @@ from ratefold.llm.tables import read, stored
 ORDERINGS = 10
 COORDINATES = 4
 BITS = 10
+#: Most key ranges of an ordering.
 WINDOWS = 40
 #: Windows that a query looks at on either side of its own.
 REACH = 4
@@ -127,9 +128,12 @@ def search(embeddings: DataFrame, is_query: str, k: int = 10) -> DataFrame:
                 yield pa.record_batch({"ordering": pa.array(np.full(len(ids), number, dtype=np.int32)), "key": pa.array(key), "id": batch.column("id"), "queried": batch.column("queried"), "vector": batch.column("vector")})
 
     placed = distinct.select("id", "queried", "vector").mapInArrow(place, "ordering int, key bigint, id bigint, queried boolean, vector array<float>")
-    cuts = [i / WINDOWS for i in range(1, WINDOWS)]
-    edges = {r.ordering: r.edges for r in placed.groupBy("ordering").agg(F.percentile_approx("key", cuts, 10_000).alias("edges")).collect()}
-    parts = max(1, math.ceil(total / (WINDOWS * BLOCK_ROWS)))
+    # Each window has more than k vectors, so those next to a query's own hold k on either side of it.
+    windows = min(WINDOWS, max(1, total // (k + 1)))
+    reached = min(windows, 2 * REACH + 1)
+    cuts = [i / windows for i in range(1, windows)]
+    edges = {r.ordering: r.edges for r in placed.groupBy("ordering").agg(F.percentile_approx("key", cuts, 10_000).alias("edges")).collect()} if cuts else {}
+    parts = max(1, math.ceil(total / (windows * BLOCK_ROWS)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector to its own window, and each query to all parts of the windows it looks at."""
@@ -141,15 +145,15 @@ def search(embeddings: DataFrame, is_query: str, k: int = 10) -> DataFrame:
             window = np.empty(len(key), dtype=np.int64)
             for number in np.unique(ordering):
                 own = ordering == number
-                window[own] = np.searchsorted(np.array(edges[number]), key[own])
+                window[own] = np.searchsorted(np.array(edges.get(number, [])), key[own])
             rows, asks = [np.arange(len(key))], [np.zeros(len(key), dtype=bool)]
-            task = [(ordering * WINDOWS + window) * parts + mix(ids.astype(np.uint64)).astype(np.int64) % parts]
+            task = [(ordering * windows + window) * parts + mix(ids.astype(np.uint64)).astype(np.int64) % parts]
             asking = np.flatnonzero(queried)
-            start = np.clip(window[asking] - REACH, 0, WINDOWS - 2 * REACH - 1)
-            for step in range((2 * REACH + 1) * parts):
+            start = np.clip(window[asking] - REACH, 0, windows - reached)
+            for step in range(reached * parts):
                 rows.append(asking)
                 asks.append(np.ones(len(asking), dtype=bool))
-                task.append((ordering[asking] * WINDOWS + start) * parts + step)
+                task.append((ordering[asking] * windows + start) * parts + step)
             rows = pa.array(np.concatenate(rows))
             yield pa.record_batch({"task": pa.array(np.concatenate(task)), "asks": pa.array(np.concatenate(asks)), "id": batch.column("id").take(rows), "vector": batch.column("vector").take(rows)})
 

@@ -172,6 +172,16 @@ def test_neighbours_of_few_vectors_are_exact(spark):
     assert neighbours.search(spark.createDataFrame([], "vec_id bigint, embedding array<float>"), "true").count() == 0
 
 
+@pytest.mark.parametrize("distinct", [2, 3, 8, 11, 25])
+def test_no_neighbour_is_missed_among_few_distinct_vectors(spark, distinct):
+    vectors = np.random.default_rng(distinct).normal(size=(distinct, 8)).astype("<f4").astype(float)
+    found = neighbours.search(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<float>"), "true").toPandas()
+    assert set(found.query_id) == set(range(distinct))
+    for query, own in found.groupby("query_id"):
+        order = np.argsort(((vectors - vectors[query]) ** 2).sum(axis=1))
+        assert own.sort_values("rank").vec_id.tolist() == order[1:11].tolist()
+
+
 def test_urls_follow_rules_then_templates(spark):
     urls = ["http://A.Example.ORG/es/1?x", "https://example.org/en/12", "http://b.org", "http://x.com/de/5#a", None, "no url", "http://shop.net/de/7"]
     urls += [f"http://s{k}.com/de/{k}" for k in range(40)]
