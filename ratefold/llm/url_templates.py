@@ -5,7 +5,9 @@ these labels judge the rest: a path becomes a template, in which segments that
 vary within the host are wildcards; templates of one host that differ in their
 last segment only and have similar shares of blocked pages are merged; and a
 template is rejected when most of its labelled pages are blocked. Shares are
-smoothed, first by the same template on all hosts, then towards allowing.
+smoothed along the tree: a template's by its siblings', theirs by the host's, and
+that by the same template on all hosts, then towards allowing. So a template
+without labels follows its host, as far as the host's labels agree.
 
 Everything is DataFrame expressions. Counts are combined before they are
 shuffled, so a host with a large part of all pages adds few rows.
@@ -99,8 +101,17 @@ def judge(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
     own = branches.select("host", "parent", "last", "side").join(merged, ["host", "parent", "side"]).drop("side")
     anywhere = labelled.groupBy("parent", "last").agg((F.sum("b") / (F.sum("n") + SMOOTHING)).alias("wider"))
 
-    share = (F.coalesce("b", F.lit(0)) + SMOOTHING * F.coalesce("wider", F.lit(0.0))) / (F.coalesce("n", F.lit(0)) + SMOOTHING)
-    judged = marked.join(own, ["host", "parent", "last"], "left").join(anywhere, ["parent", "last"], "left").withColumn("blocked_share", share)
+    def evidence(name: str, *keys: str) -> DataFrame:
+        """Labels of a level of the tree, for templates below it; mixed ones say little about a template and weigh less."""
+        agree = F.abs(2 * F.sum("b") / F.sum("n") - 1)
+        return labelled.groupBy(*keys).agg((agree * F.sum("n")).alias(f"{name}_n"), (agree * F.sum("b")).alias(f"{name}_b"))
+
+    def smoothed(blocked: str, n: str, wider: Column) -> Column:
+        return (F.coalesce(blocked, F.lit(0.0)) + SMOOTHING * wider) / (F.coalesce(n, F.lit(0.0)) + SMOOTHING)
+
+    share = smoothed("b", "n", smoothed("parent_b", "parent_n", smoothed("host_b", "host_n", F.coalesce("wider", F.lit(0.0)))))
+    judged = marked.join(own, ["host", "parent", "last"], "left").join(anywhere, ["parent", "last"], "left")
+    judged = judged.join(evidence("parent", "host", "parent"), ["host", "parent"], "left").join(evidence("host", "host"), "host", "left").withColumn("blocked_share", share)
     by_template = F.when(F.col("blocked_share") >= REJECT_FROM, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", by_template).alias("verdict"), F.concat(F.lit("/"), F.concat_ws("/", "template")).alias("template"), "blocked_share")
 

@@ -197,6 +197,14 @@ def test_urls_follow_rules_then_templates(spark):
     assert found[6].verdict == "block"  # its template is blocked wherever a rule decides
 
 
+def test_a_template_without_labels_follows_its_host(spark):
+    rules = {"bad.net/a/": "block", "mixed.net/a/": "block", "mixed.net/c/": "allow"}
+    urls = [f"http://{host}/{part}/{k}" for host, part in (("bad.net", "a"), ("mixed.net", "a"), ("mixed.net", "c")) for k in range(30)]
+    urls += ["http://bad.net/b/1", "http://mixed.net/b/1", "http://other.net/b/1"]
+    found = url_templates.judge(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), rules).where("rule is null")
+    assert {r.host: r.verdict for r in found.collect()} == {"bad.net": "block", "mixed.net": "allow", "other.net": "allow"}
+
+
 @pytest.mark.parametrize(("module", "label", "score"), [(toxicity, "toxic", 0.98), (quality_model, "quality", 0.99)])
 def test_held_out_labels_are_predicted(spark, data_root, module, label, score):
     folder = os.path.join(data_root, "sf0.1")
