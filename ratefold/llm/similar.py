@@ -23,49 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.llm.arrays import LOWER, mix, owners, segment_hashes, text_slices, totals, words
+from ratefold.llm.arrays import mix, owners, text_slices, totals
 from ratefold.llm.components import components
+from ratefold.llm.sets import jaccard, linked, list_column, rows_of, set_ids, shingles, with_components
 from ratefold.llm.tables import read, stored
 
 ORDERS = 3
-#: Sets, and n-grams in them, that one block of a comparison holds.
-BLOCK_SETS = 256
-BLOCK_TOKENS = 1_000_000
-#: Size of the map of document ids by which the second reading skips texts; a prime number of bits.
-MAP_BITS = 16_777_213
-
-
-def shingles(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed n-grams of lower-cased words of each text, ascending, and the offsets of the texts.
-
-    A text of fewer than n words has one, its whole sequence; one without words has none.
-    """
-    folded = LOWER[data]
-    starts, ends, bounds = words(folded, offsets)
-    word, owner, count = segment_hashes(folded, starts, ends), owners(bounds), np.diff(bounds)
-    left = np.repeat(bounds[1:], count) - np.arange(len(word))
-    opens = (left >= n) | (np.arange(len(word)) == np.repeat(bounds[:-1], count))
-    at = np.flatnonzero(opens)
-    token, length = np.zeros(len(at), dtype=np.uint64), np.minimum(left[at], n)
-    for k in range(n):
-        more = length > k
-        token[more] = mix(token[more] + word[at[more] + k] + np.uint64(k))
-    owner = owner[at]
-    order = np.lexsort((token, owner))
-    token, owner = token[order], owner[order]
-    new = np.ones(len(token), dtype=bool)
-    new[1:] = (token[1:] != token[:-1]) | (owner[1:] != owner[:-1])
-    return token[new], np.searchsorted(owner[new], np.arange(len(offsets)))
-
-
-def _set_ids(token: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """One number for each set of n-grams."""
-    running = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(mix(token ^ np.uint64(0x51ED270B9F3A7C11)))])
-    return mix(running[bounds[1:]] - running[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
-
-
-def _list(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
 
 
 class Prefixes:
@@ -99,7 +62,7 @@ class Prefixes:
         last[some] = kind[bounds[:-1][some] + prefix[some] - 1]
         keep = kind <= last[owner]
         rows = np.arange(0, ends.size + 1, classes + 1)
-        return {"prefix": pa.array(prefix), "tokens": _list(token[keep].view(np.int64), np.concatenate([[0], np.cumsum(totals(keep, bounds))])), "ends": _list(ends.reshape(-1), rows)}
+        return {"prefix": pa.array(prefix), "tokens": list_column(token[keep].view(np.int64), np.concatenate([[0], np.cumsum(totals(keep, bounds))])), "ends": list_column(ends.reshape(-1), rows)}
 
     def edges(self, sets: DataFrame) -> DataFrame:
         """Links ``a``, ``b`` that join all sets of a ``part`` which share a prefix token."""
@@ -116,65 +79,6 @@ class Prefixes:
         return kept.join(hubs, ["part", "token"]).where("set <> hub").select(F.col("set").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def _hanging_together(ids: np.ndarray, sizes: np.ndarray, token: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Links between members of one block that are connected by similar pairs."""
-    owner = np.repeat(np.arange(len(ids)), sizes)
-    _, code, count = np.unique(token, return_inverse=True, return_counts=True)
-    several = count[code] > 1
-    new = np.cumsum(count > 1) - 1
-    code, owner, width = new[code[several]], owner[several], int((count > 1).sum())
-    both = np.zeros((len(ids), len(ids)), dtype=np.float64)
-    order = np.argsort(code, kind="stable")
-    code, owner = code[order], owner[order]
-    for start in range(0, width, 4096):
-        a, b = np.searchsorted(code, (start, start + 4096))
-        has = np.zeros((len(ids), min(4096, width - start)), dtype=np.float32)
-        has[owner[a:b], code[a:b] - start] = 1
-        both += has @ has.T
-    similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-    waiting = np.ones(len(ids), dtype=bool)
-    for root in range(len(ids)):
-        if waiting[root]:
-            waiting[root] = False
-            frontier = np.array([root])
-            while len(frontier):
-                frontier = np.flatnonzero(similar[frontier].any(axis=0) & waiting)
-                waiting[frontier] = False
-                yield from ((int(ids[root]), int(ids[k])) for k in frontier)
-
-
-def _verified(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` of sets in the same ``part`` that similar pairs connect."""
-    sizes = sets.groupBy("part").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum(F.size("grams")) / BLOCK_TOKENS)).alias("blocks"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    own = F.pmod(F.xxhash64("set"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    dealt = sets.join(sizes.drop("members"), "part").select("part", "set", "grams", own.alias("own"), other.alias("other"))
-    dealt = dealt.select("part", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set", "grams")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, grams = None, [], []
-
-        def links() -> Iterator[pa.RecordBatch]:
-            if len(ids) > 1:
-                found = list(_hanging_together(np.array(ids), np.array([len(g) for g in grams]), np.concatenate(grams), percent))
-                if found:
-                    a, b = zip(*found, strict=True)
-                    yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
-
-        for batch in batches:
-            tokens, bounds = batch.column("grams").flatten().to_numpy(), np.concatenate([[0], np.cumsum(batch.column("grams").value_lengths().to_numpy())])
-            keys = zip(*(batch.column(c).to_pylist() for c in ("part", "x", "y")), strict=True)
-            for k, (new, set_id) in enumerate(zip(keys, batch.column("set").to_pylist(), strict=True)):
-                if new != key:
-                    yield from links()
-                    key, ids, grams = new, [], []
-                ids.append(set_id)
-                grams.append(tokens[bounds[k] : bounds[k + 1]].copy())
-        yield from links()
-
-    return dealt.repartition("part", "x", "y").sortWithinPartitions("part", "x", "y").mapInArrow(compare, "a bigint, b bigint")
-
-
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack: float = 1.25) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -194,7 +98,7 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 token, bounds = shingles(data, offsets, n)
-                yield pa.record_batch({"doc_id": rows.column("doc_id"), "size": pa.array(np.diff(bounds)), "part": pa.array(np.zeros(len(bounds) - 1, dtype=np.int64)), "set": pa.array(_set_ids(token, bounds))} | prefixes.columns(token, bounds, 0))
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "size": pa.array(np.diff(bounds)), "part": pa.array(np.zeros(len(bounds) - 1, dtype=np.int64)), "set": pa.array(set_ids(token, bounds))} | prefixes.columns(token, bounds, 0))
 
     lists = "prefix bigint, tokens array<bigint>, ends array<bigint>"
     # The first order's only part is a stored column: Spark would drop a constant from the keys and shuffle again.
@@ -203,49 +107,34 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack
     parts = components(prefixes.edges(filled))
 
     copies = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    bit = copies.join(parts.select(F.col("node").alias("set")), "set").select((F.pmod("doc_id", F.lit(MAP_BITS)) + 1).alias("bit"))
-    pieces = bit.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    wanted = spark.sparkContext.broadcast({r.bucket: bytes(r.bits) for r in pieces if r.bucket is not None})  # MAP_BITS at most
-    # Sets that only texts without an id have are not in the map; all such texts are then read again.
-    nameless = any(r.bucket is None for r in pieces)
+    chosen, nameless = rows_of(copies.join(parts.select(F.col("node").alias("set")), "set"))
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 8 * 4096
-        bits = np.zeros((MAP_BITS // size + 1) * size // 8, dtype=np.uint8)
-        for bucket, piece in wanted.value.items():
-            bits[(bucket - 1) * 4096 : bucket * 4096] = np.frombuffer(piece, dtype=np.uint8)
         for batch in batches:
-            place = batch.column("doc_id").fill_null(0).to_numpy() % MAP_BITS
-            unnamed = batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
-            chosen = batch.filter(pa.array(np.where(unnamed, nameless, (bits[place >> 3] >> (place & 7)) & 1 == 1)))
-            for _, data, offsets in text_slices(chosen, "text"):
+            for _, data, offsets in text_slices(chosen(batch), "text"):
                 token, bounds = shingles(data, offsets, n)
-                columns = {"set": pa.array(_set_ids(token, bounds)), "grams": _list(token.view(np.int64), bounds)}
+                columns = {"set": pa.array(set_ids(token, bounds)), "values": list_column(token.view(np.int64), bounds)}
                 for order in range(1, ORDERS):
                     columns |= {f"{name}_{order}": column for name, column in prefixes.columns(token, bounds, order).items()}
                 yield pa.record_batch(columns)
 
     orders = "".join(f", prefix_{k} bigint, tokens_{k} array<bigint>, ends_{k} array<bigint>" for k in range(1, ORDERS))
-    read_again = texts.mapInArrow(again, f"set bigint, grams array<bigint>{orders}")
+    read_again = texts.mapInArrow(again, f"set bigint, values array<bigint>{orders}")
     sets = stored(read_again.dropDuplicates(["set"]) if nameless else read_again)
     for order in range(1, ORDERS):
         lists = [F.col(f"{name}_{order}").alias(name) for name in ("prefix", "tokens", "ends")]
         parts = components(prefixes.edges(sets.select("set", *lists).join(parts.select(F.col("node").alias("set"), F.col("component").alias("part")), "set")))
 
     grouped = sets.join(parts.select(F.col("node").alias("set"), F.col("component").alias("part")), "set")
-    linked = components(_verified(grouped, percent)).select(F.col("node").alias("set"), "component")
-    smallest = copies.join(linked, "set", "left").withColumn("component", F.coalesce("component", "set"))
-    named = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_set = smallest.join(named, "component").select("set", "component_id")
-    rows = known.select("doc_id", "size", F.when(F.col("size") > 0, F.col("set")).alias("set"))
-    return rows.join(by_set, "set", "left").select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+    return with_components(known, copies, linked(grouped, jaccard(percent)))
 
 
 def one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest id of each group of similar ones, with all its columns; others unchanged."""
     found = similar_documents(documents, n, percent)
     extra = found.where("component_id <> doc_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    return documents.join(extra.hint("shuffle_hash"), documents["doc_id"].cast("bigint") == F.col("extra_id"), "left_anti")
+    extra = extra.hint("shuffle_hash")
+    return documents.join(extra, documents["doc_id"].cast("bigint") == extra["extra_id"], "left_anti")
 
 
 def documents_by_similarity(spark: SparkSession, folder: str) -> DataFrame:

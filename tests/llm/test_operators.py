@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from ratefold.llm import bpe, coded_ids, compression_rules, neighbours, packing, quality_model, repeated_lines, similar, toxicity, url_templates
+from ratefold.llm import bpe, coded_ids, compression_rules, minhash, neighbours, packing, quality_model, repeated_lines, similar, toxicity, url_templates
 from ratefold.llm.encoding import definition, tokenizer_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -125,8 +125,9 @@ def test_copies_inside_lines_go_from_edge_to_edge(spark):
     assert {r.document.doc_id: [tuple(x) for x in r.removed] for r in found}[1] == [(2, 51)]
 
 
+@pytest.mark.parametrize("join", [similar.similar_documents, minhash.near_duplicates])
 @pytest.mark.parametrize(("n", "percent"), [(3, 90), (5, 80), (1, 50)])
-def test_similar_groups_equal_all_pairs(documents, texts, n, percent):
+def test_similar_groups_equal_all_pairs(documents, empty, texts, join, n, percent):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     sets = []
     for text in texts:
@@ -138,16 +139,17 @@ def test_similar_groups_equal_all_pairs(documents, texts, n, percent):
             if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = sorted((group[a], group[b]), reverse=True)
                 group = [new if g == old else g for g in group]
-    found = similar.similar_documents(documents, n, percent).collect()
-    assert len(found) == len(texts) + 1
+    found = join(documents, n, percent).collect()
+    assert len(found) == len(texts) + 1 and join(empty, n, percent).count() == 0
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), g) for i, g in enumerate(group)}
 
 
-def test_texts_without_an_id_link_others(spark):
+@pytest.mark.parametrize("join", [similar.similar_documents, minhash.near_duplicates])
+def test_texts_without_an_id_link_others(spark, join):
     base = [f"w{k}" for k in range(100)]
     changed = lambda *places: " ".join("new" if k in places else word for k, word in enumerate(base))
     rows = [(1, changed()), (None, changed(20)), (None, changed(20)), (3, changed(20, 60)), (None, "x y z"), (None, "x y z"), (4, "other words")]
-    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), n=5, percent=85).collect()
+    found = join(spark.createDataFrame(rows, "doc_id bigint, text string"), n=5, percent=85).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 1), (0, 1), (1, 1), (3, 1), (4, 4)]
 
 
