@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ratefold.llm.tables import read, stored
 
-BAND = 8
+BAND = 4
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 _SIBLINGS = "array<struct<level:int,before:boolean,hash:string>>"
 
@@ -101,8 +101,8 @@ def _siblings(nodes: DataFrame) -> DataFrame:
     return own.join(others, ["tree", "level", "rest"], "left").select("tree", "level", "low", "high", sibling)
 
 
-def proofs(bands: list[DataFrame], above: DataFrame) -> DataFrame:
-    """``siblings`` on the way from each leaf (``tree``, ``low``) to the last root, nearest first, and the ``roots`` on it.
+def proofs(leaves: DataFrame, bands: list[DataFrame], above: DataFrame) -> DataFrame:
+    """``leaves`` with the ``siblings`` on the way from each to the last root, nearest first, and the ``roots`` on it.
 
     ``above`` has for each ``tree``, with its ``height``, the siblings and roots from
     its root on, that root included.
@@ -112,7 +112,7 @@ def proofs(bands: list[DataFrame], above: DataFrame) -> DataFrame:
         base, nodes = k * BAND, bands[k]
         ends_here = above.where(f"height {'>' if k else '>='} {base} and height <= {base + BAND}")
         after = after.union(ends_here.select("tree", F.lit(0).cast("bigint"), "siblings", "roots"))
-        members = nodes.where(f"level = {base} and height {'>' if k else '>='} {base}")
+        members = nodes.where(f"level = {base} and height > {base}") if k else leaves.withColumn("high", F.col("low"))
         levels = F.explode(F.sequence(F.lit(base), F.least("height", F.lit(base + BAND)) - 1)).alias("level")
         steps = members.where(f"height > {base}").select("tree", "low", "high", levels)
         around = _siblings(nodes.where(f"level < {base + BAND}")).withColumnsRenamed({"low": "from", "high": "to"})
@@ -120,10 +120,12 @@ def proofs(bands: list[DataFrame], above: DataFrame) -> DataFrame:
         ancestors = around.withColumnsRenamed({"tree": "ancestor_tree", "level": "ancestor_level"})
         found = steps.join(ancestors, (F.col("tree") == F.col("ancestor_tree")) & (F.col("level") == F.col("ancestor_level")) & bucket & (F.col("from") <= F.col("low")) & (F.col("high") <= F.col("to")))
         own = found.groupBy("tree", "low").agg(F.array_sort(F.collect_list("sibling")).alias("own"))
-        placed = members.select("tree", "low", F.shiftright("low", base + BAND).alias("block")).join(own, ["tree", "low"], "left")
+        placed = members.withColumn("block", F.shiftright("low", base + BAND)).join(own, ["tree", "low"], "left")
         path = F.concat(F.coalesce("own", F.array().cast(_SIBLINGS)), "siblings")
-        after = placed.join(after, ["tree", "block"]).select("tree", F.shiftright("low", base).alias("block"), path.alias("siblings"), "roots")
-    return after.withColumnRenamed("block", "low")
+        after = placed.join(after, ["tree", "block"]).withColumn("siblings", path)
+        if k:
+            after = after.select("tree", F.shiftright("low", base).alias("block"), "siblings", "roots")
+    return after.select(*leaves.columns, "siblings", "roots")
 
 
 def folded(leaf: Column, siblings: Column) -> Column:
@@ -145,9 +147,8 @@ def manifest(leaves: DataFrame, group: str, key: str) -> DataFrame:
     groups = stored(ranked(roots(bands).select(F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("height").alias("levels"), "hash"), "name"))
     top = build(groups)
     whole = roots(top).select("tree", "height", F.array().cast(_SIBLINGS).alias("siblings"), F.array("hash").alias("roots"))
-    above = proofs(top, whole).join(groups.drop("tree", "height"), "low")
-    above = stored(above.select(F.col("name").alias("tree"), F.col("levels").alias("height"), "siblings", F.concat(F.array("hash"), "roots").alias("roots")))
-    return placed.join(proofs(bands, above), ["tree", "low"]).drop("tree", "low", "height")
+    above = stored(proofs(groups, top, whole).select(F.col("name").alias("tree"), F.col("levels").alias("height"), "siblings", F.concat(F.array("hash"), "roots").alias("roots")))
+    return proofs(placed, bands, above).drop("tree", "low", "height")
 
 
 def documents_proved(spark: SparkSession, folder: str) -> DataFrame:
