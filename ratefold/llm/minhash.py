@@ -109,8 +109,8 @@ def close_signatures(signed: DataFrame, distance: int) -> DataFrame:
 
     grouped = several.where("members > 2").join(components(near).withColumnRenamed("node", "set"), "set", "left").select("key", "set", F.coalesce("component", "set").alias("component"))
     apart = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    open_groups = grouped.join(apart, "key").join(signed, "set").select(F.col("key").alias("part"), "set", F.col("signature").alias("values"))
-    return near.union(linked(open_groups, _within(distance)))
+    open_groups = grouped.join(apart, "key").join(signed, "set").select(F.col("key").alias("part"), "set", "component", F.col("signature").alias("values"))
+    return near.union(linked(open_groups, _within(distance), known="component"))
 
 
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:

@@ -101,50 +101,55 @@ def jaccard(percent: int) -> Callable[[list[np.ndarray]], np.ndarray]:
     return similar
 
 
-def _hanging_together(ids: np.ndarray, similar: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Links between members of one block that are connected by similar pairs."""
-    waiting = np.ones(len(ids), dtype=bool)
-    for root in range(len(ids)):
-        if waiting[root]:
-            waiting[root] = False
-            frontier = np.array([root])
-            while len(frontier):
-                frontier = np.flatnonzero(similar[frontier].any(axis=0) & waiting)
-                waiting[frontier] = False
-                yield from ((int(ids[root]), int(ids[k])) for k in frontier)
-
-
-def linked(sets: DataFrame, similar: Callable[[list[np.ndarray]], np.ndarray]) -> DataFrame:
+def _roots(similar: np.ndarray) -> np.ndarray:
+    """For each member of a block, the first one that similar pairs connect it with."""
+    root = np.full(len(similar), -1)
+    for first in range(len(similar)):
+        frontier = np.array([first]) if root[first] < 0 else np.empty(0, dtype=np.int64)
+        while len(frontier):
+            root[frontier] = first
+            frontier = np.flatnonzero(similar[frontier].any(axis=0) & (root < 0))
+    return root
+
+
+def linked(sets: DataFrame, similar: Callable[[list[np.ndarray]], np.ndarray], known: str = "set") -> DataFrame:
     """Links ``a``, ``b`` of sets in the same ``part`` that similar pairs connect.
 
-    ``sets`` has ``part``, ``set`` and ``values``. A large part is cut into blocks, and
-    tasks compare each two of them; what comes out says which sets hang together,
-    not each pair.
+    ``sets`` has ``part``, ``set`` and ``values``. Sets with an equal ``known`` column are
+    connected already and get no links. A large part is cut into blocks, and
+    tasks compare each two of them. What comes out says which sets hang together, not
+    each pair: a block connects its own members, and two blocks only what neither
+    connects alone.
     """
     sizes = sets.groupBy("part").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum(F.size("values")) / BLOCK_VALUES)).alias("blocks"), F.count(F.lit(1)).alias("members")).where("members > 1")
     own = F.pmod(F.xxhash64("set"), F.col("blocks"))
+    sets = sets.withColumn("known", F.col(known))
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    dealt = sets.join(sizes.drop("members"), "part").select("part", "set", "values", own.alias("own"), other.alias("other"))
-    dealt = dealt.select("part", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "set", "values")
+    dealt = sets.join(sizes.drop("members"), "part").select("part", "set", "known", "values", own.alias("own"), other.alias("other"))
+    dealt = dealt.select("part", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), (F.col("own") > F.col("other")).alias("second"), "set", "known", "values")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, members = None, [], []
+        key, ids, joined, second, members = None, [], [], [], []
 
         def links() -> Iterator[pa.RecordBatch]:
             if len(ids) > 1:
-                found = list(_hanging_together(np.array(ids), similar(members)))
-                if found:
-                    a, b = zip(*found, strict=True)
-                    yield pa.record_batch({"a": pa.array(a), "b": pa.array(b)})
+                name, group, block = np.array(ids), np.array(joined), np.array(second)
+                before, both = group[:, None] == group[None, :], similar(members)
+                root = _roots(before | both)
+                alone = _roots(before | (both & (block[:, None] == block[None, :]))) if key[1] != key[2] else _roots(before)
+                new = np.flatnonzero((alone == np.arange(len(ids))) & (root != alone))
+                yield pa.record_batch({"a": pa.array(name[root[new]]), "b": pa.array(name[new])})
 
         for batch in batches:
             values, bounds = batch.column("values").flatten().to_numpy(), np.concatenate([[0], np.cumsum(batch.column("values").value_lengths().to_numpy())])
             keys = zip(*(batch.column(c).to_pylist() for c in ("part", "x", "y")), strict=True)
-            for k, (new, set_id) in enumerate(zip(keys, batch.column("set").to_pylist(), strict=True)):
+            for k, (new, set_id, group, side) in enumerate(zip(keys, *(batch.column(c).to_pylist() for c in ("set", "known", "second")), strict=True)):
                 if new != key:
                     yield from links()
-                    key, ids, members = new, [], []
+                    key, ids, joined, second, members = new, [], [], [], []
                 ids.append(set_id)
+                joined.append(group)
+                second.append(side)
                 members.append(values[bounds[k] : bounds[k + 1]].copy())
         yield from links()
 
