@@ -1,8 +1,7 @@
 """Volume gate for JSON record feeds.
 
 A snapshot body should be a JSON array of records.  Its element count is
-taken with ``json_array_length`` without building any record; a body that is
-not an array (an error object, an HTML page, no body) is reported as an
+taken in one parse, after which the body is dropped; a body that is not an array (an error object, an HTML page, no body) is reported as an
 error, never counted as rows.  A snapshot delivered twice is judged once.
 """
 
@@ -19,40 +18,42 @@ def unique_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.dropDuplicates(["snapshot_id"])
 
 
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": str(2**31 - 1), "maxNumLen": str(2**31 - 1)}
+
+
 def array_length(body: Column) -> Column:
-    """Element count when the whole body is one JSON array, else NULL.
+    """Element count when the whole body is one JSON array, else NULL; repeated keys in a record do no harm.
 
-    Spark's JSON functions stop at the end of the first value and accept single
-    quotes. Text after the array shows when the body is put inside an array and
-    an object; a strict parse refuses the quotes.
+    Spark's JSON parser stops at the end of the first value. So the body is parsed
+    as the first of two arrays, the second of which holds the body's hash: only when
+    nothing but one value stands before it does it come out as the second.
     """
-    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & (F.size(F.json_object_keys(F.concat(F.lit('{"a":'), body, F.lit("}")))) == 1)
-    return F.when(alone & F.try_parse_json(body).isNotNull(), F.json_array_length(body)).cast("bigint")
+    mark = F.xxhash64(body).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(',["'), mark, F.lit('"]]')), "array<array<string>>", JSON_OPTIONS)
+    length = lambda both: F.when((F.size(both) == 2) & (F.get(F.get(both, F.lit(1)), F.lit(0)) == mark), F.size(F.get(both, F.lit(0))))
+    return F.nullif(F.get(F.transform(F.array(parsed), length), F.lit(0)), F.lit(-1)).cast("bigint")
 
 
 def inspect_payload(snapshots: DataFrame) -> DataFrame:
-    n = array_length(F.col("body"))
-    return snapshots.select(
-        "snapshot_id",
-        F.when(F.col("body").isNull(), F.lit(None).cast("boolean")).otherwise(n.isNotNull()).alias("is_array"),
-        n.alias("n"),
-    )
+    counted = snapshots.select("snapshot_id", F.col("body").isNotNull().alias("_any"), array_length(F.col("body")).alias("n"))
+    return counted.select("snapshot_id", F.when(F.col("_any"), F.col("n").isNotNull()).alias("is_array"), "n")
 
 
 def judge(snapshots: DataFrame, threshold: int = GATE_THRESHOLD) -> DataFrame:
     """Count and verdict per snapshot: valido, nvalido or error."""
-    n = array_length(F.col("body"))
+    n = F.col("n")
+    counted = snapshots.select("snapshot_id", "source_id", "fetched_at", array_length(F.col("body")).alias("n"))
     verdict = (
         F.when(n.isNull(), F.lit(VERDICT_ERROR))
         .when(n >= threshold, F.lit(VERDICT_OK))
         .otherwise(F.lit(VERDICT_LOW))
     )
     message = F.when(n >= threshold, F.lit(MSG_GATE_OK)).when(n.isNotNull(), F.lit(MSG_GATE_LOW))
-    return snapshots.select(
+    return counted.select(
         "snapshot_id",
         "source_id",
         "fetched_at",
-        n.alias("n"),
+        "n",
         verdict.alias("verdict"),
         message.alias("message"),
     )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ratefold.functions.text import file_name
 from ratefold.operators import audit as A
 from ratefold.operators.days import calendar
-from ratefold.plans.loads import Part, run_part
+from ratefold.plans.loads import Part, added_rows, logged_days, run_part
 from ratefold.sources import tables
 
 DAY = ["feed_id", "run_date"]
@@ -82,9 +82,9 @@ def backfill(
             keep = added[0]
             for a in added[1:]:
                 keep = keep.unionByName(a)
-        out = run_part(spark, part, fetches, lines, loc, "strict", as_of, days, keep)
+        out = run_part(spark, part, lambda days=days: logged_days(spark, fetches, lines, loc, days), loc, "strict", as_of, keep)
         results.append(out)
-        added.append(spark.read.parquet(part.added))
+        added.append(added_rows(spark, part))
     if not results:
         return spark.createDataFrame([], "feed_id bigint, run_date date, file_name string, outcome string, deleted bigint, loaded bigint")
     out = results[0]

@@ -21,6 +21,8 @@ from ratefold.functions import parsing as P
 from ratefold.functions import text as X
 from ratefold.operators import audit as A
 from ratefold.operators import days as D
+from ratefold.operators import quality as Q
+from ratefold.operators import rates
 from ratefold.operators import reports as R
 from ratefold.operators import volume as V
 from ratefold.operators.contract import violations
@@ -31,12 +33,12 @@ from ratefold.schemas import (
     DEFAULT_DAY,
     DEFAULT_END,
     DEFAULT_LATEST_AS_OF,
+    DEFAULT_START,
     FIELDS,
     QUOTE_COLUMNS,
     RATE_FIELDS,
     RUN_HOUR,
     TARGET_COLUMNS,
-    TARGET_PARTITION,
 )
 from ratefold.sources import files, tables
 
@@ -154,20 +156,13 @@ def land_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def parquet_write(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write the clean quotes twice with overwrite; read back one copy."""
-    loc = fresh_location(spark, "parquet_write")
-    rows = clean_quotes(spark, sf_dir)
-    path = f"{loc.root}/quotes"
-    for _ in range(2):
-        rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*QUOTE_OUT)
+    """Write the clean quotes, replacing what the dataset held, and read them back."""
+    return tables.write_staging(clean_quotes(spark, sf_dir).select(*QUOTE_OUT), f"{fresh_location(spark, 'parquet_write').root}/quotes")
 
 
 def parquet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored quote table read back from date-partitioned Parquet."""
-    loc = fresh_location(spark, "parquet_scan")
-    tables.seed_target(table(spark, sf_dir, "rate_store"), loc.target)
-    return tables.read_target(spark, loc.target)
+    """Every row of the stored quote table."""
+    return tables.read_target(spark, f"{sf_dir.rstrip('/')}/rate_store.parquet")
 
 
 def table_append(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -281,6 +276,39 @@ def row_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.row_counts(table(spark, sf_dir, "rate_fetches"), table(spark, sf_dir, "rate_lines"))
 
 
+def feed_quality_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publisher quality per feed and month."""
+    return Q.feed_quality(table(spark, sf_dir, "rate_fetches"), table(spark, sf_dir, "rate_lines"))
+
+
+def compare_loaders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Found days that the strict and the lenient load would store differently."""
+    return Q.compare_profiles(skip_missing(spark, sf_dir), table(spark, sf_dir, "rate_lines"))
+
+
+# ---------------------------------------------------------------- rates over time
+
+
+def daily_rates(spark: SparkSession, sf_dir: str, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
+    """The rate in force on every calendar day, for every currency of every feed."""
+    return rates.daily_rates(table(spark, sf_dir, "rate_store"), start, end)
+
+
+def monthly_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Average and closing rates of every currency for each month."""
+    return rates.monthly_rates(table(spark, sf_dir, "rate_store"))
+
+
+def quote_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each published quote and the time it was in force."""
+    return rates.quote_versions(clean_quotes(spark, sf_dir), table(spark, sf_dir, "rate_fetches"))
+
+
+def sudden_rate_moves(spark: SparkSession, sf_dir: str, max_move: float = 0.02) -> DataFrame:
+    """Quotes that moved by more than ``max_move`` since the currency's last one."""
+    return rates.sudden_moves(clean_quotes(spark, sf_dir), skip_missing(spark, sf_dir), max_move)
+
+
 # ---------------------------------------------------------------- scalar functions
 
 
@@ -364,11 +392,11 @@ def clip_error_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def parse_json_payload(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return V.inspect_payload(V.unique_snapshots(table(spark, sf_dir, "feed_snapshots")))
+    return V.unique_snapshots(V.inspect_payload(table(spark, sf_dir, "feed_snapshots")))
 
 
 def validate_volume(spark: SparkSession, sf_dir: str, threshold: int = 1000) -> DataFrame:
-    return V.judge(V.unique_snapshots(table(spark, sf_dir, "feed_snapshots")), threshold)
+    return V.unique_snapshots(V.judge(table(spark, sf_dir, "feed_snapshots"), threshold))
 
 
 def count_gate(spark: SparkSession, sf_dir: str, threshold: int = 1000) -> DataFrame:

@@ -1,21 +1,22 @@
-"""Daily loads: fetch, land, parse, check, replace the day, audit.
+"""Daily loads: land, parse, check, replace the day, audit.
 
 A load handles any set of feed days in one Spark job instead of one run per
-file.  Each feed day is decided by its latest fetch: found (status 200),
-missing (404) or failed (any other status, or a transport error).  Found days
-are landed, parsed and checked; a day that fails its check changes nothing.
+file. Days come from a fetch log, where the latest fetch decides: found (status
+200), missing (404) or failed (any other status, or a transport error). Or they
+come from a folder of files, each a found day. Every file is parsed once, into
+a staging table that holds each line's quote and its faults. A day that fails
+its check changes nothing.
 
 Two profiles share the pipeline:
 
-* ``lenient``: declared-schema scan, bad values become NULL, nothing is
-  dropped, load time stamped on every row, the batch is written to a staging
-  table of its own, the audit text counts deleted and loaded rows.
-* ``strict``: text scan, a malformed field rejects the file, incomplete rows
-  are dropped, no load time, the audit text counts loaded rows.
+* ``lenient``: bad values become NULL, nothing is dropped, load time stamped on
+  every row, the audit text counts deleted and loaded rows.
+* ``strict``: a malformed field rejects the file, incomplete rows are dropped,
+  no load time, the audit text counts loaded rows.
 
 A load is planned, then committed, in one folder per run part:
 
-1. plan: outcomes, staged batch, the new content of every touched date
+1. plan: staged lines, outcomes, the new content of every touched date
    partition and the numbered audit rows are written to the part's folder;
 2. publish: the staged partitions replace the target's;
 3. audit: the planned audit rows not yet in the log are appended;
@@ -27,17 +28,18 @@ row is added twice and no audit row is written twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.operators import audit as audit_ops
-from ratefold.operators.contract import text_violations_per_fetch, violations_per_fetch
-from ratefold.operators.convert import lenient_quotes, rejected_fetches, stamped, strict_quotes
+from ratefold.operators.checked import FAULTS, PROFILES, checked_quotes
+from ratefold.operators.convert import stamped
 from ratefold.operators.days import day_status
 from ratefold.operators.replace import deleted_counts, new_partitions, publish, touched_dates
-from ratefold.schemas import TARGET_COLUMNS, TARGET_PARTITION
+from ratefold.schemas import TARGET_COLUMNS
 from ratefold.sources import files, tables
 
 DAY = ["feed_id", "run_date"]
@@ -48,12 +50,14 @@ OUTCOME_COLUMNS = [
     "status",
     "error",
     "outcome",
+    "lines",
+    "incomplete",
+    "refused",
     "n_violations",
     "deleted",
     "loaded",
     "detail",
 ]
-PROFILES = ("lenient", "strict")
 
 
 @dataclass
@@ -67,8 +71,8 @@ class Part:
         return f"{self.root}/outcomes"
 
     @property
-    def responses(self) -> str:
-        return f"{self.root}/responses"
+    def listed(self) -> str:
+        return f"{self.root}/files"
 
     @property
     def staging(self) -> str:
@@ -86,120 +90,98 @@ class Part:
     def audit_rows(self) -> str:
         return f"{self.root}/audit_rows"
 
-    @property
-    def added(self) -> str:
-        return f"{self.root}/added"
-
     @property
     def done(self) -> str:
         return f"{self.root}/done"
 
 
-def parse_found(
-    spark: SparkSession,
-    landed: DataFrame,
-    profile: str,
-    as_of: str,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Batch rows, per-fetch violation counts and failure details of found days."""
-    keep = ["fetch_id", "feed_id", "run_date"]
-    row_keep = ["fetch_id", "line_no", "feed_id", "run_date"]
-    if profile == "lenient":
-        scan = files.scan_typed(landed, keep)
-        batch = lenient_quotes(scan, row_keep, stamped(as_of))
-        viol = violations_per_fetch(scan).withColumn(
-            "detail", F.format_string("contrato violado: %d regra(s)", F.col("n_violations"))
-        )
-        return batch, viol, scan
-    scan = files.scan_text(landed, keep)
-    rejected = rejected_fetches(scan).select(
-        "fetch_id", F.lit(1).cast("bigint").alias("n_violations"),
-        F.lit("campo malformado no arquivo").alias("detail"),
-    )
-    kept = strict_quotes(scan, row_keep).withColumn(
-        "dtExecucaoDag", F.lit(None).cast("timestamp_ntz")
+def logged_days(spark: SparkSession, fetches: DataFrame, lines: DataFrame, loc: tables.Location, days: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The fetch log's feed days (or only ``days``) with their latest status, and the files of the found ones, landed."""
+    status = day_status(fetches)
+    if days is not None:
+        status = status.join(days.select(*DAY).distinct(), DAY, "left_semi")
+    found = status.where(F.col("outcome") == "found").select("fetch_id")
+    responses = files.replay_fetches(fetches.join(found, "fetch_id", "left_semi"), lines.join(found, "fetch_id", "left_semi"))
+    files.land_payloads(responses, loc.landing)
+    payloads = files.landed_copies(spark, loc.landing).join(found, "fetch_id", "left_semi")
+    return status.select(*DAY, "fetch_id", "status", "error", "outcome"), payloads.select(*DAY, "content")
+
+
+def stored_days(listed: DataFrame) -> DataFrame:
+    """The feed days of files on storage: all of them are found, without a fetch."""
+    return listed.select(
+        *DAY,
+        F.lit(None).cast("bigint").alias("fetch_id"),
+        F.lit(200).alias("status"),
+        F.lit(None).cast("string").alias("error"),
+        F.lit("found").alias("outcome"),
     )
-    texts = text_violations_per_fetch(kept).withColumn(
-        "detail", F.format_string("contrato violado: %d regra(s)", F.col("n_violations"))
+
+
+def file_counts(staged: DataFrame) -> DataFrame:
+    """Lines of each staged file, how many are incomplete or refused, the broken rules, and why the file is rejected."""
+    malformed, broken = F.max("malformed"), F.sum("broken")
+    detail = F.when(malformed, F.lit("campo malformado no arquivo")).when(broken > 0, F.format_string("contrato violado: %d regra(s)", broken))
+    return staged.groupBy(*DAY).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("incomplete").alias("incomplete"),
+        F.count_if(F.col("malformed") | (F.col("broken") > 0)).alias("refused"),
+        broken.alias("n_violations"),
+        detail.alias("detail"),
     )
-    return kept, rejected.unionByName(texts), scan
+
+
+def added_rows(spark: SparkSession, part: Part) -> DataFrame:
+    """The rows that a planned part adds to the target, with their ``run_date``."""
+    loaded = spark.read.parquet(part.outcomes).where(F.col("outcome") == "loaded").select(*DAY)
+    staged = spark.read.parquet(part.staging).where(~F.col("incomplete"))
+    return staged.select("run_date", *TARGET_COLUMNS).join(loaded, DAY, "left_semi")
 
 
 def plan(
     spark: SparkSession,
     part: Part,
-    fetches: DataFrame,
-    lines: DataFrame,
+    status: DataFrame,
+    payloads: DataFrame,
     loc: tables.Location,
     profile: str,
     as_of: str,
-    days: DataFrame | None,
-    keep_added: DataFrame | None,
+    keep_added: DataFrame | None = None,
 ) -> None:
-    """Decide and stage everything one part changes; the target is not touched."""
-    status = day_status(fetches)
-    if days is not None:
-        status = status.join(days.select(*DAY).distinct(), DAY, "left_semi")
-    found = status.where(F.col("outcome") == "found").select(*DAY, "fetch_id")
+    """Decide and stage everything one part changes; the target is not touched.
 
-    needed = found.select("fetch_id")
-    responses = files.replay_fetches(
-        fetches.join(needed, "fetch_id", "left_semi"), lines.join(needed, "fetch_id", "left_semi")
-    )
-    responses = files.store_responses(responses, part.responses)
-    files.land_payloads(responses.where(F.col("status") == 200), loc.landing)
-    landed = files.read_landed(spark, loc.landing).join(found, [*DAY, "fetch_id"], "left_semi")
-
-    batch, viol, _ = parse_found(spark, landed, profile, as_of)
-    staged = tables.write_staging(batch.select("fetch_id", "line_no", "run_date", *TARGET_COLUMNS), part.staging)
-    viol = viol.groupBy("fetch_id").agg(
-        F.sum("n_violations").alias("n_violations"), F.first("detail").alias("detail")
-    )
-    checked = found.join(viol, "fetch_id", "left")
-    ok_days = checked.where(F.col("n_violations").isNull()).select(*DAY, "fetch_id")
-    add = staged.join(ok_days.select("fetch_id"), "fetch_id", "left_semi")
+    ``status`` has one row per feed day, ``payloads`` the content of the found ones.
+    """
+    lines = checked_quotes(files.scan_text(payloads, DAY), [*DAY, "line_no"], profile, stamped(as_of))
+    staged = tables.write_staging(lines.select("run_date", "line_no", *FAULTS, *TARGET_COLUMNS), part.staging)
+
+    found = F.col("outcome") == "found"
+    counts = ["lines", "incomplete", "refused", "n_violations"]
+    checked = status.join(file_counts(staged), DAY, "left").withColumns({c: F.when(found, F.coalesce(c, F.lit(0))) for c in counts})
+    outcome = F.when(found & (F.col("refused") == 0), "loaded").when(F.col("outcome") == "missing", "missing").otherwise("failed")
+    checked = checked.withColumn("outcome", outcome)
+    is_loaded = F.col("outcome") == "loaded"
 
     current = tables.read_target(spark, loc.target)
-    deleted = deleted_counts(current, ok_days)
+    deleted = deleted_counts(current, checked.where(is_loaded))
     if keep_added is not None:
-        again = deleted_counts(keep_added, ok_days).withColumnRenamed("deleted", "_again")
+        again = deleted_counts(keep_added, checked.where(is_loaded)).withColumnRenamed("deleted", "_again")
         deleted = deleted.join(again, DAY, "left").select(
             *DAY, (F.col("deleted") - F.coalesce(F.col("_again"), F.lit(0))).alias("deleted")
         )
-    loaded = add.groupBy(*DAY).agg(F.count(F.lit(1)).alias("loaded"))
-    outcome = (
-        F.when((F.col("outcome") == "found") & F.col("n_violations").isNull(), "loaded")
-        .when(F.col("outcome") == "missing", "missing")
-        .otherwise("failed")
-    )
-    is_loaded = outcome == "loaded"
-    outcomes = (
-        status.join(checked.select(*DAY, "n_violations", "detail"), DAY, "left")
-        .join(deleted, DAY, "left")
-        .join(loaded, DAY, "left")
-        .select(
-            *DAY,
-            "fetch_id",
-            "status",
-            "error",
-            outcome.alias("outcome"),
-            "n_violations",
-            F.when(is_loaded, F.coalesce("deleted", F.lit(0))).cast("bigint").alias("deleted"),
-            F.when(is_loaded, F.coalesce("loaded", F.lit(0))).cast("bigint").alias("loaded"),
-            "detail",
-        )
+    outcomes = checked.join(deleted, DAY, "left").withColumns(
+        {
+            "deleted": F.when(is_loaded, F.coalesce("deleted", F.lit(0))),
+            "loaded": F.when(is_loaded, F.col("lines") - F.col("incomplete")),
+        }
     )
-    # Counts are materialised before the target changes; the rest of the plan
-    # reads the stored outcomes instead of re-checking the files.
-    outcomes.write.mode("overwrite").parquet(part.outcomes)
+    # Counts are stored before the target changes; the rest of the plan reads them.
+    outcomes.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(part.outcomes)
     outcomes = spark.read.parquet(part.outcomes)
-    ok_days = outcomes.where(F.col("outcome") == "loaded").select(*DAY, "fetch_id")
-    add = staged.join(ok_days.select("fetch_id"), "fetch_id", "left_semi")
+    ok_days, add = outcomes.where(is_loaded).select(*DAY), added_rows(spark, part)
 
-    parts = new_partitions(current, ok_days, add, keep_added)
-    parts.write.mode("overwrite").parquet(part.partitions)
+    new_partitions(current, ok_days, add, keep_added).write.mode("overwrite").parquet(part.partitions)
     touched_dates(ok_days, add).where(F.col("_d").isNotNull()).write.mode("overwrite").parquet(part.touched)
-    add.select(*TARGET_COLUMNS).write.mode("overwrite").parquet(part.added)
 
     rows = audit_ops.audit_rows(outcomes, profile, F.lit(as_of))
     audit_ops.numbered(rows, tables.read_audit(spark, loc.audit)).write.mode("overwrite").parquet(
@@ -223,20 +205,22 @@ def commit(spark: SparkSession, part: Part, loc: tables.Location) -> None:
 def run_part(
     spark: SparkSession,
     part: Part,
-    fetches: DataFrame,
-    lines: DataFrame,
+    days: Callable[[], tuple[DataFrame, DataFrame]],
     loc: tables.Location,
     profile: str,
     as_of: str,
-    days: DataFrame | None = None,
     keep_added: DataFrame | None = None,
 ) -> DataFrame:
-    """Plan (unless already planned) and commit (unless already done) one part."""
+    """Plan (unless already planned) and commit (unless already done) one part.
+
+    ``days`` gives the status and the payloads of the part's feed days; it is only
+    called, and files are only landed, when the part has to be planned.
+    """
     if profile not in PROFILES:
         raise ValueError(f"profile must be one of {PROFILES}")
     if not tables.exists(spark, part.done):
         if not tables.exists(spark, part.audit_rows):
-            plan(spark, part, fetches, lines, loc, profile, as_of, days, keep_added)
+            plan(spark, part, *days(), loc, profile, as_of, keep_added)
         commit(spark, part, loc)
     return spark.read.parquet(part.outcomes).select(*OUTCOME_COLUMNS)
 
@@ -253,10 +237,32 @@ def load_quotes(
 ) -> DataFrame:
     """Load every fetched feed day (or only ``days``) into the target.
 
-    Returns one row per feed day with its outcome and, for loaded days, the
-    rows deleted and loaded.  Failed days are audited and reported in the
-    result; they leave the target unchanged.
+    Returns one row per feed day with its outcome, the file's line counts and, for
+    loaded days, the rows deleted and loaded. Failed days are audited and reported
+    in the result; they leave the target unchanged.
+    """
+    tables.ensure_tables(spark, loc.target, loc.audit)
+    return run_part(spark, Part(loc.run_dir(run_id)), lambda: logged_days(spark, fetches, lines, loc, days), loc, profile, as_of)
+
+
+def load_files(
+    spark: SparkSession,
+    folder: str,
+    loc: tables.Location,
+    profile: str = "strict",
+    as_of: str = "2026-01-15 20:00:00",
+    run_id: str | None = None,
+) -> DataFrame:
+    """Load daily files that lie in ``folder`` as ``<feed_id>/<yyyyMMdd>.csv``, without a fetch log.
+
+    Each file is a found day, an empty one included, and replaces that feed day.
+    Returns the same as :func:`load_quotes`, with no fetch ids.
     """
     tables.ensure_tables(spark, loc.target, loc.audit)
     part = Part(loc.run_dir(run_id))
-    return run_part(spark, part, fetches, lines, loc, profile, as_of, days)
+
+    def days() -> tuple[DataFrame, DataFrame]:
+        listed = tables.write_staging(files.day_files(spark, folder), part.listed)
+        return stored_days(listed), files.file_payloads(spark, folder, listed)
+
+    return run_part(spark, part, days, loc, profile, as_of)

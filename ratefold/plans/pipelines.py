@@ -13,12 +13,15 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.functions.text import file_name
+from ratefold.functions.text import file_name, msg_not_found
+from ratefold.operators.audit import numbered
 from ratefold.operators.days import day_status
 from ratefold.plans import backfill as B
-from ratefold.plans.jobs import seeded_location, table
+from ratefold.plans.corrections import reload_corrected
+from ratefold.plans.jobs import fresh_location, seeded_location, table
 from ratefold.plans.loads import load_quotes
-from ratefold.schemas import DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_END, DEFAULT_LATEST_AS_OF, RUN_HOUR
+from ratefold.plans.records import PUBLISHED_SCHEMA, publish_valid
+from ratefold.schemas import DEFAULT_AS_OF, DEFAULT_DAY, DEFAULT_END, DEFAULT_LATEST_AS_OF, GATE_THRESHOLD, RUN_HOUR
 from ratefold.sources import tables
 
 DAY = ["feed_id", "run_date"]
@@ -53,6 +56,26 @@ def load_quotes_lenient(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_A
     return tables.read_target(spark, loc.target)
 
 
+def load_quotes_strict_report(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each day's outcome in a strict load of every fetched day, with the counts of its file."""
+    _, outcomes, _ = _load(spark, sf_dir, "load_quotes_strict_report", "strict", as_of)
+    counts = ["lines", "incomplete", "refused", "deleted", "loaded"]
+    return outcomes.select(*DAY, file_name(F.col("run_date")).alias("file_name"), "fetch_id", "status", "outcome", *counts)
+
+
+def reload_corrected_days(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Stored days that differ from the publisher's latest files, which are reloaded."""
+    loc = seeded_location(spark, sf_dir, "reload_corrected_days")
+    return reload_corrected(spark, table(spark, sf_dir, "rate_fetches"), table(spark, sf_dir, "rate_lines"), loc, as_of)
+
+
+def publish_valid_records(spark: SparkSession, sf_dir: str, threshold: int = GATE_THRESHOLD) -> DataFrame:
+    """The records of each JSON source's latest valid snapshot, read from the published table."""
+    published = f"{fresh_location(spark, 'publish_valid_records').root}/published"
+    publish_valid(table(spark, sf_dir, "feed_snapshots"), published, threshold)
+    return spark.read.schema(PUBLISHED_SCHEMA).parquet(published).select("snapshot_id", "record_no", "source_id", "record")
+
+
 def _days_on(spark: SparkSession, sf_dir: str, day: str) -> DataFrame:
     return (
         table(spark, sf_dir, "rate_fetches")
@@ -119,9 +142,13 @@ def audit_replace_counts(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_
 
 
 def audit_missing(spark: SparkSession, sf_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Audit rows of days whose file was not found."""
-    _, outcomes, new_audit = _load(spark, sf_dir, "audit_missing", "lenient", as_of)
-    return _audit_of(outcomes, new_audit, "missing")
+    """Audit the days whose file was not found; only the fetch log is needed for that."""
+    loc = fresh_location(spark, "audit_missing")
+    tables.ensure_tables(spark, loc.target, loc.audit)
+    missing = day_status(table(spark, sf_dir, "rate_fetches")).where(F.col("outcome") == "missing")
+    rows = missing.select("feed_id", F.lit(as_of).cast("timestamp_ntz").alias("dtExecucao"), file_name(F.col("run_date")).alias("noArquivo"), msg_not_found().alias("dsObservacao"))
+    tables.append_audit(numbered(rows, tables.read_audit(spark, loc.audit)), loc.audit)
+    return tables.read_audit(spark, loc.audit).select(*AUDIT_OUT)
 
 
 def audit_error(

@@ -106,5 +106,6 @@ RUN_HOUR = 20
 
 DEFAULT_AS_OF = "2026-01-15 20:00:00"
 DEFAULT_DAY = "2025-03-14"
+DEFAULT_START = "2025-01-01"
 DEFAULT_END = "2025-12-31"
 DEFAULT_LATEST_AS_OF = "2025-06-11 20:30:00"

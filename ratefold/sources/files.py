@@ -7,21 +7,26 @@ in a binary column), which keeps each file whole in a single row:
 * :func:`replay_fetches` is the stand-in transport: it rebuilds each response
   from the fetch log and the logged lines, JVM-side, with one shuffle by
   fetch id.
-* :func:`land_payloads` stores the kept copy of each found file under its run
-  date, replacing that feed day's earlier copy and no other.
+* :func:`land_payloads` stores found files under their run date. Files are only
+  ever added; :func:`read_landed` gives the latest copy of each feed day.
 * :func:`scan_payloads` reads payloads back: decode, split at line ends and
   parse each line with ``from_csv`` and a declared schema.  A line keeps its
   1-based position, so repeated lines stay distinct rows.
-* :func:`read_files` does the same for daily files already on storage.
+* :func:`day_files` and :func:`read_files` do the same for daily files already
+  on storage.
 """
 
 from __future__ import annotations
 
+import uuid
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratefold.functions.parsing import DIGITS, code_bigint, latest, null_tokens_to_null
+from ratefold.functions.text import file_date
 from ratefold.schemas import FIELDS, FILE_SCHEMA, TEXT_SCHEMA
 from ratefold.sources import tables
 
@@ -115,42 +120,46 @@ LANDED_SCHEMA = T.StructType(
     [
         T.StructField("feed_id", T.LongType()),
         T.StructField("fetch_id", T.LongType()),
-        T.StructField("content", T.BinaryType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
         T.StructField("run_date", T.DateType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("month", T.DateType()),
     ]
 )
-LANDED_COLUMNS = [f.name for f in LANDED_SCHEMA.fields]
+LANDED_COLUMNS = [f.name for f in LANDED_SCHEMA.fields if f.name != "month"]
 
 
-def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """Landed payloads: one row per (feed, run date), partitioned by run date."""
+def landed_copies(spark: SparkSession, landing: str) -> DataFrame:
+    """Every payload landed so far, replaced ones included."""
     return spark.read.schema(LANDED_SCHEMA).parquet(landing).select(*LANDED_COLUMNS)
 
 
+def read_landed(spark: SparkSession, landing: str) -> DataFrame:
+    """The kept payload of each (feed, run date): the latest copy landed.
+
+    The latest copy is found from the small columns; contents are then read by
+    fetch id and never compared.
+    """
+    copies = landed_copies(spark, landing)
+    kept = copies.groupBy("feed_id", "run_date").agg(latest("fetched_at", "fetch_id", fields=[]).alias("k"))
+    return copies.join(kept.select("k.fetch_id"), "fetch_id", "left_semi")
+
+
 def land_payloads(payloads: DataFrame, landing: str) -> None:
-    """Store one payload per (feed, run date) under its ``run_date=`` folder.
+    """Add the payloads not landed yet, each under its feed and run date.
 
-    A new payload replaces the landed copy of its feed day; the other feeds'
-    copies of the same dates are carried over, and dates not written stay as
-    they are.  Dynamic partition overwrite stages the new files and swaps in
-    exactly the written dates when the job commits, so the plan may read the
-    folders it replaces, and running it again lands the same content.
+    Every call writes to a folder of its own, so nothing landed earlier is deleted,
+    rewritten or mixed with what a stopped job left behind. Such a job may have put
+    some finished files in place; they count as landed, and running it again adds
+    what is missing. Rows are sorted by run date within one folder per month: a
+    folder per day would hold little more than one small file.
     """
     spark = payloads.sparkSession
     new = payloads.select(*LANDED_COLUMNS)
-    merged = new
     if tables.folder_exists(spark, landing, LANDED_SCHEMA):
-        dates = new.select("run_date").distinct()
-        old = read_landed(spark, landing).join(dates, "run_date", "left_semi")
-        kept = old.join(new.select("feed_id", "run_date"), ["feed_id", "run_date"], "left_anti")
-        merged = new.unionByName(kept)
-    (
-        merged.hint("rebalance", "run_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(landing)
-    )
+        new = new.join(landed_copies(spark, landing).select("fetch_id"), "fetch_id", "left_anti").select(*LANDED_COLUMNS)
+    dated = new.withColumn("month", F.trunc("run_date", "month")).hint("rebalance", "month")
+    dated.sortWithinPartitions("month", "run_date", "feed_id").write.partitionBy("month").parquet(f"{landing}/batch={uuid.uuid4().hex}")
 
 
 def split_lines(content: Column, charset: str = FILE_CHARSET) -> Column:
@@ -235,6 +244,53 @@ def scan_inferred(payloads: DataFrame, keep: list[str] | None = None) -> DataFra
     )
 
 
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """All ``.csv`` files in a folder and those below it, each whole in one row."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.csv")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+
+
+# A daily file on storage: the feed's folder, then the run date as file name.
+DAY_FILE = r"/([0-9]{1,18})/([0-9]{8})\.csv$"
+
+
+def _with_day(paths: DataFrame) -> DataFrame:
+    """The feed and run date that each path names; paths that name none are left out."""
+    named = paths.withColumns(
+        {
+            "feed_id": F.regexp_extract("path", DAY_FILE, 1).try_cast("bigint"),
+            "run_date": file_date(F.regexp_extract("path", DAY_FILE, 2)),
+        }
+    )
+    return named.where(F.col("feed_id").isNotNull() & F.col("run_date").isNotNull())
+
+
+def day_files(spark: SparkSession, path: str) -> DataFrame:
+    """The feed days with a file named ``<feed_id>/<yyyyMMdd>.csv`` anywhere below ``path``.
+
+    This is Spark's own list of files, which it keeps for any read. Reading would
+    not do: a scan skips files of zero bytes, and those count as found.
+    """
+    paths = pa.table({"path": pa.array(stored_files(spark, path).inputFiles(), pa.string())})
+    return _with_day(spark.createDataFrame(paths)).select("feed_id", "run_date").distinct()
+
+
+def file_payloads(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
+    """The content of each day's file: ``feed_id``, ``run_date`` and ``content``.
+
+    A file that no scan returns is empty. Of several files for one feed day the last
+    by path counts; it is chosen from the names alone.
+    """
+    found = _with_day(stored_files(spark, path).select("path", "content"))
+    last = found.groupBy("feed_id", "run_date").agg(F.max("path").alias("path"))
+    contents = found.select("path", "content").join(last, "path").select("feed_id", "run_date", "content")
+    return days.join(contents, ["feed_id", "run_date"], "left").withColumn("content", F.coalesce("content", F.lit(b"")))
+
+
 def read_files(
     spark: SparkSession, path: str, schema: T.StructType = FILE_SCHEMA, charset: str = FILE_CHARSET
 ) -> DataFrame:
@@ -243,11 +299,4 @@ def read_files(
     Each file is read whole as one row, so line numbers are exact and an
     empty line still counts.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select(F.col("path"), F.col("content"))
-    )
-    return scan_payloads(files, schema, ["path"], charset)
+    return scan_payloads(stored_files(spark, path).select("path", "content"), schema, ["path"], charset)

@@ -39,7 +39,7 @@ def start_gate(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
     )
-    judged = judge(stream.dropDuplicates(["snapshot_id"]), threshold)
+    judged = judge(stream, threshold).dropDuplicates(["snapshot_id"])
     writer = (
         judged.writeStream.format("parquet")
         .option("path", sink)

@@ -98,10 +98,11 @@ def test_stopped_publish_is_repaired_by_running_again(spark, scratch):
     f = fetches_df(spark, [fetch(1, 7, "2024-01-15", "2024-01-16 20:00:00")])
     lines = lines_df(spark, {1: [EDGE_LINES[0], EDGE_LINES[5]]})
     part = loads.Part(loc.run_dir("r1"))
-    loads.plan(spark, part, f, lines, loc, "lenient", "2024-01-16 20:00:00", None, None)
+    days = lambda: loads.logged_days(spark, f, lines, loc, None)
+    loads.plan(spark, part, *days(), loc, "lenient", "2024-01-16 20:00:00")
     # The run stops after planning; running the part again commits it once.
-    loads.run_part(spark, part, f, lines, loc, "lenient", "2024-01-16 20:00:00")
-    loads.run_part(spark, part, f, lines, loc, "lenient", "2024-01-16 20:00:00")
+    loads.run_part(spark, part, days, loc, "lenient", "2024-01-16 20:00:00")
+    loads.run_part(spark, part, days, loc, "lenient", "2024-01-16 20:00:00")
     assert counts(spark, loc) == (3, 1, 0)
     assert tables.read_audit(spark, loc.audit).count() == 1
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from ratefold.operators import volume as V
+from ratefold.plans.records import PUBLISHED_SCHEMA, publish_valid
 from ratefold.streaming.gate import SNAPSHOT_SCHEMA, run_gate
 
 
@@ -32,6 +33,29 @@ def test_threshold_is_inclusive_and_non_arrays_are_errors(spark):
     assert got[5] == got[6] == got[7] == (None, "error", None)
 
 
+def test_only_a_whole_array_counts(spark):
+    bodies = ['[{"a":1,"a":2}]', ' [1, null, "x", {}, [2]] \n', "[1] x", "[1][2]", "[1],[2]", "[1]] , [[2]", "[{'a':1}]", "[NaN]", "null", "", "[1,]"]
+    got = {r["snapshot_id"]: r["n"] for r in V.judge(snapshots(spark, bodies)).collect()}
+    assert got == {1: 1, 2: 5} | dict.fromkeys(range(3, 12))
+    assert [r["keys"] for r in V.record_keys(snapshots(spark, bodies[:1])).collect()] == [["a"]]
+
+
+def test_the_last_valid_snapshot_stays_published(spark, scratch):
+    odd = ['{"a": 1, "a": 2}', '"x, ]\\""', "null", "1.10000000000000000000000000000000000000000001e5", "9" * 5000, '[ {"é": "\\u00e9"} ]']
+    first, good, low, new = "[1, 2]", "[" + " ,\n".join(odd) + "]", "[1]", "[5, 6, 7]"
+    published = f"{scratch}/published"
+
+    def publish(bodies):
+        rows = snapshots(spark, bodies)
+        publish_valid(rows.union(rows), published, threshold=2)
+        stored = spark.read.schema(PUBLISHED_SCHEMA).parquet(published).orderBy("record_no").collect()
+        return {r["snapshot_id"] for r in stored}, [r["record"] for r in stored]
+
+    assert publish([first, good, low, "<html/>"]) == ({2}, odd)
+    assert publish([first, good, low]) == ({2}, odd)
+    assert publish([first, good, low, low, new]) == ({5}, ["5", "6", "7"])
+
+
 def test_record_keys_are_sorted_and_objects_only(spark):
     body = json.dumps([{"b": 1, "a": {"x": 1}}, {}, 5, "{\"q\": 1}", {"é": 1, "z": None}])
     got = {r["record_no"]: r["keys"] for r in V.record_keys(snapshots(spark, [body])).collect()}
