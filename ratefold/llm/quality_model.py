@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from ratefold.llm.arrays import owners, segment_hashes, text_slices, words
 from ratefold.llm.compression_rules import repeated
 from ratefold.llm.labelled import held_out, training_sample
-from ratefold.llm.tables import read
+from ratefold.llm.tables import read, stored
 
 PASSAGE_BYTES = 512
 
-#: Bounds of the training sample: documents, and passages of each (evenly spread); scoring has no such bounds.
+#: Bounds of the training sample: documents, and bytes of text in them. Documents are learnt from whole or not at all; scoring has no such bounds.
 SAMPLE_DOCUMENTS = 6_000
-SAMPLE_PASSAGES = 48
+SAMPLE_BYTES = 64_000_000
 
 THRESHOLD = 0.5
 
@@ -119,8 +119,10 @@ class Model:
                 w[name] = w[name] - rate * (first_moment / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
 
 
-def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Model:
-    """Fit the model on at most ``sample_documents`` labelled documents; ``labels`` has ``doc_id`` and ``quality``.
+def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, sample_bytes: int = SAMPLE_BYTES) -> Model:
+    """Fit the model on all passages of at most ``sample_documents`` labelled documents; ``labels`` has ``doc_id`` and ``quality``.
+
+    A document that would take the sample beyond ``sample_bytes`` is left out.
 
     Without labels of both kinds nothing can be learnt, and every document
     scores one half.
@@ -130,10 +132,18 @@ def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPL
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 features, bounds = passages(data, offsets)
-                taken = [np.unique(np.linspace(a, b - 1, min(b - a, SAMPLE_PASSAGES)).astype(np.int64)) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-                yield pa.record_batch({"doc_id": rows.column("doc_id"), "label": rows.column("label"), "features": pa.array([features[t].astype("<f4").tobytes() for t in taken], pa.binary())})
-
-    sample = training_sample(documents, labels, "quality", sample_documents)
+                yield pa.record_batch({"doc_id": rows.column("doc_id"), "label": rows.column("label"), "features": pa.array([features[a:b].astype("<f4").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())})
+
+    sample = stored(training_sample(documents, labels, "quality", sample_documents))
+    sizes = sample.select("doc_id", F.octet_length("text").alias("size")).orderBy(F.xxhash64("doc_id")).collect()  # at most sample_documents
+    room, left_out = sample_bytes, []
+    for row in sizes:
+        if row.size <= room:
+            room -= row.size
+        else:
+            left_out.append(row.doc_id)
+    if left_out:
+        sample = sample.where(~F.col("doc_id").isin(left_out))
     rows = sorted(sample.mapInArrow(describe, "doc_id bigint, label int, features binary").collect(), key=lambda r: r.doc_id)
     label = np.array([r.label for r in rows], dtype=np.float64)
     if len(set(label.tolist())) < 2:
