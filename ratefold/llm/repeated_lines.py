@@ -6,10 +6,11 @@ run of that many words is represented by the least hash of the short word
 n-grams in it. Equal runs have equal representatives, whatever stands around
 them, and neighbouring runs mostly share theirs, so a text has few.
 
-Where a representative occurs more than once, the runs themselves are hashed and
-each is compared with the first of its kind in the corpus. The repeated runs of
-a passage overlap and so reach exactly from its first to its last word. The first
-copy stays, later ones go.
+Where a representative occurs more than once, the stretches of text that it stands
+for are compared. Inside a passage they are equal as a whole. At its edges they
+differ, and there the runs themselves are hashed and each is compared with the
+first of its kind, which extends the match exactly to the passage's first and
+last word. The first copy stays, later ones go.
 
 Everything is DataFrame expressions. A passage in a third of all documents
 adds some rows per copy; copies are never paired with each other.
@@ -46,21 +47,36 @@ def _combined(values: Column, offsets: list[int], function: Callable[..., Column
     return _with(values, lambda a: F.transform(a, lambda _, i: function(*(F.get(a, i + k) for k in offsets))))
 
 
+def _grams(words: Column, min_words: int) -> Column:
+    """The hash of the short n-gram that starts at each word."""
+    return _combined(words, list(range(min(GRAM, min_words - 1))), F.xxhash64)
+
+
+def _run(grams: Column, start: Column, min_words: int) -> list[Column]:
+    """N-grams that together have all words of the run that begins at ``start``."""
+    last = min_words - min(GRAM, min_words - 1)
+    return [F.get(grams, start + k) for k in sorted({*range(0, last, min(GRAM, min_words - 1)), last})]
+
+
 def _representatives(text: str, min_words: int) -> Column:
-    """``hash``, ``first`` and ``last``: the runs that start at these words have the same representative."""
+    """``hash``, ``first``, ``last``: the runs that start at these words have the same representative. ``content`` is a hash of all their words."""
     gram = min(GRAM, min_words - 1)
     width = min_words - gram + 1
     step = math.isqrt(width - 1) + 1
-    grams = _combined(_hashes(text), list(range(gram)), F.xxhash64)
-    least = _combined(grams, list(range(step)), F.least)
-    least = _combined(least, sorted({*range(0, width - step, step), width - step}), F.least)
 
-    def changes(a: Column) -> Column:
+    def stretches(grams: Column) -> Column:
+        least = _combined(grams, list(range(step)), F.least)
+        return _with(_combined(least, sorted({*range(0, width - step, step), width - step}), F.least), lambda a: changes(grams, a))
+
+    def changes(grams: Column, a: Column) -> Column:
         runs = F.slice(a, 1, F.greatest(F.size(a) - min_words + 1, F.lit(0)))
         marked = F.transform(runs, lambda x, i: F.when((i == 0) | (x != F.get(a, i - 1)), F.struct(x.alias("hash"), i.alias("first"))))
-        return _with(F.filter(marked, lambda x: x.isNotNull()), lambda m: F.transform(m, lambda x, i: F.struct(x["hash"].alias("hash"), x["first"].alias("first"), (F.coalesce(F.get(m, i + 1)["first"], F.size(a) - min_words + 1) - 1).alias("last"))))
+        end = lambda m, i: F.coalesce(F.get(m, i + 1)["first"], F.size(a) - min_words + 1) - 1
+        # The first and the last run of a stretch overlap, so together they have all its words.
+        content = lambda first, last: F.xxhash64(*_run(grams, first, min_words), *_run(grams, last, min_words), last - first)
+        return _with(F.filter(marked, lambda x: x.isNotNull()), lambda m: F.transform(m, lambda x, i: F.struct(x["hash"].alias("hash"), x["first"].alias("first"), end(m, i).alias("last"), content(x["first"], end(m, i)).alias("content"))))
 
-    return _with(least, changes)
+    return _with(_grams(_hashes(text), min_words), stretches)
 
 
 def _version(text: str) -> Column:
@@ -75,22 +91,32 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     """
     found = stored(documents.select(F.col("doc_id").cast("bigint").alias("id"), _version("text").alias("version"), F.explode(_representatives("text", min_words)).alias("run")).select("id", "version", "run.*"))
     # Equal runs of one text that do not overlap can share one stretch only if it is that long.
-    several = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("last") - F.col("first")).alias("stretch")).where((F.col("n") > 1) | (F.col("stretch") >= min_words)).select("hash")
-    stretches = found.join(several, "hash").groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
+    several = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("last") - F.col("first")).alias("stretch"), (F.min("content") != F.max("content")).alias("mixed"))
+    several = several.where((F.col("n") > 1) | (F.col("stretch") >= min_words)).select("hash", (F.col("mixed") | (F.col("stretch") >= min_words)).alias("mixed"))
+    shared = found.join(several, "hash")
+
+    def repeats(rows: DataFrame, key: list[str], at: str) -> DataFrame:
+        """Each row with ``again``: whether an equal one stands earlier and does not overlap it."""
+        start = rows.groupBy(*key).agg(F.min(F.struct("id", "version", at)).alias("original"))
+        own = F.col("id").eqNullSafe(F.col("original.id")) & (F.col("version") == F.col("original.version"))
+        return rows.join(start, key).withColumn("again", ~own | (F.col(at) >= F.col(f"original.{at}") + min_words)).drop("original")
+
+    # Most stretches are equal as a whole. Only where contents differ are single runs compared, once for each content.
+    compared = stored(repeats(shared, ["hash", "content"], "first").where("again or mixed").select("id", "version", "first", "last", "again"))
+    stretches = compared.where("not again").groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
 
     same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("id")) & (_version("text") == F.col("version"))
     doubtful = documents.select("doc_id", "text").join(stretches.hint("shuffle_hash"), same)
-    run = lambda words, i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, min_words)).alias("hash"))
-    runs = _with(_hashes("text"), lambda words: F.flatten(F.transform("stretches", lambda s: F.transform(F.sequence(s["first"], s["last"]), lambda i: run(words, i)))))
+    run = lambda grams, i: F.struct(i.alias("at"), F.xxhash64(*_run(grams, i, min_words)).alias("hash"))
+    runs = _with(_grams(_hashes("text"), min_words), lambda grams: F.flatten(F.transform("stretches", lambda s: F.transform(F.sequence(s["first"], s["last"]), lambda i: run(grams, i)))))
     runs = stored(doubtful.select("id", "version", F.explode(runs).alias("run")).select("id", "version", "run.*"))
 
-    start = runs.groupBy("hash").agg(F.min(F.struct("id", "version", "at")).alias("original"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
-    own = F.col("id").eqNullSafe(F.col("original.id")) & (F.col("version") == F.col("original.version"))
-    later = runs.join(start, "hash").where(~own | (F.col("at") >= F.col("original.at") + min_words))
-    places = later.groupBy("id", "version").agg(F.array_sort(F.collect_set("at")).alias("at"))
-    opens = F.filter("at", lambda x, i: (i == 0) | (x > F.get("at", i - 1) + min_words))
-    closes = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1) > x + min_words))
-    return places.select("id", "version", F.zip_with(opens, closes, lambda a, b: F.struct(a.alias("first"), (b + min_words - 1).alias("last"))).alias("removed"))
+    single = repeats(runs, ["hash"], "at").where("again").select("id", "version", F.col("at").alias("first"), F.col("at").alias("last"))
+    later = compared.where("again").select("id", "version", "first", "last").union(single)
+    places = later.groupBy("id", "version").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("at"))
+    opens = F.filter("at", lambda x, i: (i == 0) | (x["first"] > F.get("at", i - 1)["last"] + min_words))
+    closes = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1)["first"] > x["last"] + min_words))
+    return places.select("id", "version", F.zip_with(opens, closes, lambda a, b: F.struct(a["first"].alias("first"), (b["last"] + min_words - 1).alias("last"))).alias("removed"))
 
 
 def _cut(text: str, removed: str) -> Column:
