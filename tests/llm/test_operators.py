@@ -215,6 +215,20 @@ def test_held_out_labels_are_predicted(spark, data_root, module, label, score):
     assert (found.predicted == found[label]).mean() >= score
 
 
+def test_quality_is_learnt_from_every_passage(spark):
+    """Bad documents differ from good ones in one short stretch, at a place of its own in a long text."""
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choice("aeinorst") for _ in range(rng.randint(2, 8))) for _ in range(n))
+    rows = []
+    for k in range(160):
+        place = rng.randrange(7000)
+        rows.append((k, f"{prose(place)} {'#$%&|<>* ' * 60 if k % 2 else prose(90)} {prose(7000 - place)}"))
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(8)
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(160)], "doc_id bigint, quality int")
+    found = quality_model.score(documents, quality_model.train(documents, labels)).where("held_out").collect()
+    assert sum(r.predicted == 1 - r.doc_id % 2 for r in found) >= 0.95 * len(found)
+
+
 @pytest.mark.parametrize("module", [toxicity, quality_model])
 def test_scores_without_labels(spark, documents, empty, module):
     labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
