@@ -10,4 +10,6 @@ WITH files AS (
         tpMoeda, noMoeda, txCompra, txVenda, parCompra, parVenda
     FROM placed GROUP BY feed_id, run_date, coMoeda, run, tpMoeda, noMoeda, txCompra, txVenda, parCompra, parVenda
 )
-SELECT * EXCLUDE (first), row_number() OVER (PARTITION BY feed_id, dtReferencia, coMoeda ORDER BY first) AS version FROM runs
+SELECT feed_id, dtReferencia, coMoeda, row_number() OVER (PARTITION BY feed_id, dtReferencia, coMoeda ORDER BY first) AS version, valid_from, valid_to,
+    tpMoeda, noMoeda, txCompra, txVenda, parCompra, parVenda
+FROM runs
