@@ -7,7 +7,7 @@ error, never counted as rows.  A snapshot delivered twice is judged once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratefold.schemas import GATE_THRESHOLD, MSG_GATE_LOW, MSG_GATE_OK, VERDICT_ERROR, VERDICT_LOW, VERDICT_OK
@@ -74,6 +74,39 @@ def current_verdicts(judged: DataFrame) -> DataFrame:
     )
 
 
+def incidents(judged: DataFrame) -> DataFrame:
+    """Unbroken runs of a source's snapshots that are not ``valido``, and when the next valid one ended them.
+
+    Rows are cut into runs within each month of a source, so its whole history never meets
+    in one task. Runs left open at a month's end are then continued by the next month's first.
+    """
+    good = F.col("verdict") == VERDICT_OK
+    at = F.struct("fetched_at", "snapshot_id")
+    earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    rows = judged.withColumn("month", F.trunc("fetched_at", "month")).withColumn("at", at)
+    rows = rows.withColumn("before", F.max(F.when(good, at)).over(earlier("source_id", "month").orderBy("at")))
+    runs = rows.groupBy("source_id", "month", "before").agg(
+        F.min(F.when(~good, F.col("at"))).alias("start"),
+        F.max(F.when(good, F.col("at"))).alias("end"),
+        F.count_if(~good).alias("snapshots"),
+        F.count_if(F.col("verdict") == VERDICT_ERROR).alias("errors"),
+        F.min(F.when(~good, F.col("n"))).alias("lowest_n"),
+    )
+    runs = runs.where("snapshots > 0 or before is null")
+    runs = runs.withColumn("after", F.max("end").over(earlier("source_id").orderBy(F.coalesce("start", "end"))))
+    return (
+        runs.groupBy("source_id", "after")
+        .agg(
+            F.min("start").alias("start"),
+            F.max("end.fetched_at").alias("resolved_at"),
+            *(F.sum(c).alias(c) for c in ("snapshots", "errors")),
+            F.min("lowest_n").alias("lowest_n"),
+        )
+        .where("snapshots > 0")
+        .select("source_id", F.col("start.snapshot_id").alias("first_snapshot_id"), F.col("start.fetched_at").alias("started_at"), "resolved_at", "snapshots", "errors", "lowest_n")
+    )
+
+
 def record_keys(snapshots: DataFrame) -> DataFrame:
     """One row per array element with its sorted distinct top-level keys.
 

@@ -403,6 +403,11 @@ def count_gate(spark: SparkSession, sf_dir: str, threshold: int = 1000) -> DataF
     return V.current_verdicts(validate_volume(spark, sf_dir, threshold))
 
 
+def volume_incidents(spark: SparkSession, sf_dir: str, threshold: int = 1000) -> DataFrame:
+    """When each JSON source began to deliver too few records, and when that ended."""
+    return V.incidents(validate_volume(spark, sf_dir, threshold))
+
+
 def json_records_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return V.record_keys(V.unique_snapshots(table(spark, sf_dir, "feed_snapshots")))
 

@@ -85,3 +85,21 @@ def test_only_a_whole_body_counts_as_an_array(spark):
     rows = spark.createDataFrame([(body,) for body in bodies], "body string")
     found = {r.body: r.n for r in rows.select("body", V.array_length(F.col("body")).alias("n")).collect()}
     assert found == bodies
+
+
+def test_incidents_span_months_and_ignore_delivery_order(spark):
+    """Verdicts are made up: v is valid, l too few records, e an error; one snapshot a day from 25 January."""
+    rows = []
+    for source, verdicts in ((1, "llvvelvvvvvl"), (2, "vvv"), (3, "vvveeeeeeevvl")):
+        for day, v in enumerate(verdicts):
+            verdict, n = {"v": ("valido", 2000), "l": ("nvalido", day), "e": ("error", None)}[v]
+            rows.append((source * 100 + day, source, dt.datetime(2025, 1, 25) + dt.timedelta(days=day), n, verdict))
+    judged = spark.createDataFrame(rows[::-1], "snapshot_id bigint, source_id bigint, fetched_at timestamp_ntz, n bigint, verdict string")
+    day = lambda k: dt.datetime(2025, 1, 25) + dt.timedelta(days=k)
+    assert sorted(tuple(r) for r in V.incidents(judged).collect()) == [
+        (1, 100, day(0), day(2), 2, 0, 0),
+        (1, 104, day(4), day(6), 2, 1, 5),
+        (1, 111, day(11), None, 1, 0, 11),
+        (3, 303, day(3), day(10), 7, 7, None),
+        (3, 312, day(12), None, 1, 0, 12),
+    ]
