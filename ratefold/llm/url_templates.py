@@ -1,30 +1,28 @@
 """URL filter: rules, and for all other pages the templates of their paths.
 
 Rules decide the pages they fit. What they decide also labels those pages, and
-these labels judge the rest: a path becomes a template, in which segments that
-vary within the host are wildcards; templates of one host that differ in their
-last segment only and have similar shares of blocked pages are merged; and a
-template is rejected when most of its labelled pages are blocked. Shares are
-smoothed along the tree: a template's by its siblings', theirs by the host's, and
-that by the same template on all hosts, then towards allowing. So a template
-without labels follows its host, as far as the host's labels agree.
-
-Everything is DataFrame expressions. Counts are combined before they are
-shuffled, so a host with a large part of all pages adds few rows.
+these labels judge the rest. A path becomes a template, in which segments that
+vary within the host are wildcards, and the templates of a host form a tree by
+their segments, however deep. Branches of one node with similar shares of blocked
+pages are merged. A template's share of blocked pages is smoothed along the tree:
+from the same template on all hosts over its host and each node on its way to
+its own. So a template without labels follows its host, as far as the host's labels
+agree. It is rejected when most of its pages are likely to be blocked.
+
+Everything is DataFrame expressions. Pages are counted by template before the tree
+is built, and those of large hosts are spread over several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratefold.llm.tables import read
+from ratefold.llm.tables import read, stored
 
 #: Verdict by host and path prefix; the part up to the first slash is the host.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
-#: Path segments that can stand in a template; the ones after them share its last place, ``**``.
-DEPTH = 3
 #: A segment stays in a template if this share of its host's pages, or of all pages, have it at its depth; others become wildcards.
 LITERAL_SHARE = 0.05
 #: Weight of the wider share, in pages, when a template's share is smoothed.
@@ -32,6 +30,9 @@ SMOOTHING = 5.0
 #: Standard errors by which a branch must differ from its siblings to stay apart from them.
 APART = 2.0
 REJECT_FROM = 0.5
+#: Hosts with this share of all pages, at most 1 / LARGE_HOST, are spread over so many tasks.
+LARGE_HOST = 0.01
+PARTS = 32
 
 
 def host_and_path(url: str = "url") -> tuple[Column, Column]:
@@ -51,28 +52,61 @@ def matching_rule(rules: dict[str, str]) -> Column:
     return found
 
 
-def _templates(pages: DataFrame) -> DataFrame:
-    """Add ``parent`` and ``last`` of each page's template: the segments before the last, and the last."""
-    segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    pages = pages.withColumn("segments", F.slice(segments, 1, DEPTH)).withColumn("deeper", F.size(segments) > DEPTH)
+def _large_hosts(pages: DataFrame) -> list[str]:
+    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    total = sizes.agg(F.sum("n").alias("total"))
+    return [r.host for r in sizes.join(F.broadcast(total), F.col("n") >= LARGE_HOST * F.col("total")).select("host").collect()]
+
+
+def _join(rows: DataFrame, facts: DataFrame, keys: list[str], spread_by: list[str], large: list[str]) -> DataFrame:
+    """Left join with facts about hosts; rows of a large host are dealt by ``spread_by`` to several tasks, each with a copy of its facts."""
+    is_large = F.col("host").isin(large)
+    part = F.when(is_large, F.pmod(F.xxhash64(*spread_by), F.lit(PARTS)).cast("int")).otherwise(0)
+    copies = F.when(is_large, F.sequence(F.lit(0), F.lit(PARTS - 1))).otherwise(F.array(F.lit(0)))
+    return rows.withColumn("part", part).join(facts.withColumn("part", F.explode(copies)), [*keys, "part"], "left").drop("part")
+
+
+def _templates(pages: DataFrame, large: list[str]) -> DataFrame:
+    """Add ``template``: the segments of each page's path, with ``*`` for those that vary."""
+    pages = pages.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
     counted = pages.select("host", F.posexplode("segments").alias("depth", "segment")).groupBy("host", "depth", "segment").agg(F.count(F.lit(1)).alias("n"))
     # A host with few pages says little about its segments, so what is common on all hosts counts as well.
-    everywhere = counted.groupBy("depth", "segment").agg(F.sum("n").alias("n"))
-    sizes = {r.depth: r.n for r in counted.groupBy("depth").agg(F.sum("n").alias("n")).collect()}
-    enough = F.coalesce(*(F.when(F.col("depth") == d, LITERAL_SHARE * n) for d, n in sizes.items()), F.lit(0.0))
-    common = [r[0] for r in everywhere.where(F.col("n") >= enough).select(F.concat_ws("/", "depth", "segment")).collect()] if sizes else []
+    # That is at most 1 / LITERAL_SHARE segments for each depth.
+    at_depth = F.broadcast(counted.groupBy("depth").agg(F.sum("n").alias("total")))
+    everywhere = counted.groupBy("depth", "segment").agg(F.sum("n").alias("n")).join(at_depth, "depth")
+    common = [r[0] for r in everywhere.where(F.col("n") >= LITERAL_SHARE * F.col("total")).select(F.concat_ws("/", "depth", "segment")).collect()]
     pages_at = counted.groupBy("host", "depth").agg(F.sum("n").alias("total"))
-    literal = counted.join(pages_at, ["host", "depth"]).where((F.col("n") >= LITERAL_SHARE * F.col("total")) & (F.col("n") > 1))
-    # Each depth has at most 1 / LITERAL_SHARE literals, so a host's list is short.
+    literal = _join(counted.where("n > 1"), pages_at, ["host", "depth"], ["segment"], large).where(F.col("n") >= LITERAL_SHARE * F.col("total"))
     by_host = literal.groupBy("host").agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("literals"))
-    general = F.transform("segments", lambda s, i: F.when(F.concat_ws("/", i, s).isin(common) | F.coalesce(F.array_contains("literals", F.concat_ws("/", i, s)), F.lit(False)), s).otherwise("*"))
-    template = F.when(F.col("deeper"), F.array_append(general, F.lit("**"))).otherwise(general)
-    return (
-        pages.join(by_host, "host", "left")
-        .withColumn("template", F.coalesce(template, F.array()))
-        .withColumn("parent", F.concat_ws("/", F.slice("template", 1, F.greatest(F.size("template") - 1, F.lit(0)))))
-        .withColumn("last", F.coalesce(F.get("template", F.size("template") - 1), F.lit("")))
-    )
+    stays = lambda key: key.isin(common) | F.coalesce(F.array_contains("literals", key), F.lit(False))
+    template = F.transform("segments", lambda s, i: F.when(stays(F.concat_ws("/", i, s)), s).otherwise("*"))
+    return _join(pages, by_host, ["host"], ["page_id", "path"], large).withColumn("template", template).drop("segments", "literals")
+
+
+def _blocked_shares(templates: DataFrame) -> DataFrame:
+    """``blocked_share`` of each ``host`` and ``template``, from its labelled pages ``n`` and the blocked ones among them, ``b``."""
+    # A node of the tree is the hash of the segments that lead to it; level 0 is the host.
+    node = lambda level: F.xxhash64(F.slice("template", 1, level))
+    way = F.transform(F.sequence(F.lit(0), F.size("template")), lambda k: F.struct(k.alias("level"), node(k).alias("node"), node(F.greatest(k - 1, F.lit(0))).alias("parent")))
+    ways = templates.select("*", F.explode(way).alias("at")).select("host", "template", "n", "b", "at.*")
+
+    nodes = ways.groupBy("host", "level", "parent", "node").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
+    siblings = Window.partitionBy("host", "level", "parent")
+    mean = F.try_divide(F.sum("b").over(siblings), F.sum("n").over(siblings))
+    difference = F.try_divide("b", "n") - F.col("mean")
+    error = F.sqrt(F.try_divide(F.col("mean") * (1 - F.col("mean")), F.col("n")))
+    nodes = nodes.withColumn("mean", mean).withColumn("side", F.when(F.abs(difference) > APART * error, F.signum(difference)).otherwise(0.0).cast("int"))
+    alike = Window.partitionBy("host", "level", "parent", "side")
+    merged = nodes.select("host", "level", "node", F.sum("n").over(alike).alias("n"), F.sum("b").over(alike).alias("b"))
+
+    # Mixed labels further up say little about a template and weigh less.
+    agree = F.coalesce(F.abs(2 * F.try_divide("b", "n") - 1), F.lit(0.0))
+    weight = F.when(F.col("level") == F.size("template"), 1.0).otherwise(agree)
+    step = F.struct("level", (weight * F.col("n")).alias("n"), (weight * F.col("b")).alias("b"))
+    steps = ways.drop("n", "b").join(merged, ["host", "level", "node"]).groupBy("host", "template").agg(F.array_sort(F.collect_list(step)).alias("steps"))
+    anywhere = templates.groupBy("template").agg((F.sum("b") / (F.sum("n") + SMOOTHING)).alias("wider"))
+    smoothed = F.aggregate("steps", F.col("wider"), lambda share, s: (s["b"] + SMOOTHING * share) / (s["n"] + SMOOTHING))
+    return steps.join(anywhere, "template").select("host", "template", smoothed.alias("blocked_share"))
 
 
 def judge(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
@@ -81,7 +115,8 @@ def judge(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
     ``verdict`` is ``allow`` or ``block``: the longest fitting rule's, else the
     template's. A NULL URL, or one without ``://``, has an empty host and path;
     such pages share a template without labels and are allowed. Repeated rows
-    count as often as they occur; other columns are ignored.
+    count as often as they occur; other columns are ignored. An empty table gives
+    an empty result.
     """
     rules = RULES if rules is None else rules
     host, path = host_and_path()
@@ -89,29 +124,10 @@ def judge(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
     for rule, verdict in rules.items():
         rule_verdict = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(rule_verdict)
     parsed = pages.select(F.col("page_id").cast("bigint"), host.alias("host"), path.alias("path"))
-    marked = _templates(parsed.withColumn("rule", matching_rule(rules)).withColumn("verdict", rule_verdict))
-
-    labelled = marked.where("verdict is not null").groupBy("host", "parent", "last").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("verdict") == "block").alias("b"))
-    siblings = labelled.groupBy("host", "parent").agg((F.sum("b") / F.sum("n")).alias("mean"))
-    error = F.sqrt(F.col("mean") * (1 - F.col("mean")) / F.col("n"))
-    difference = F.col("b") / F.col("n") - F.col("mean")
-    side = F.when(F.abs(difference) <= APART * error, 0).otherwise(F.signum(difference)).cast("int")
-    branches = labelled.join(siblings, ["host", "parent"]).withColumn("side", side)
-    merged = branches.groupBy("host", "parent", "side").agg(F.sum("n").alias("n"), F.sum("b").alias("b"))
-    own = branches.select("host", "parent", "last", "side").join(merged, ["host", "parent", "side"]).drop("side")
-    anywhere = labelled.groupBy("parent", "last").agg((F.sum("b") / (F.sum("n") + SMOOTHING)).alias("wider"))
-
-    def evidence(name: str, *keys: str) -> DataFrame:
-        """Labels of a level of the tree, for templates below it; mixed ones say little about a template and weigh less."""
-        agree = F.abs(2 * F.sum("b") / F.sum("n") - 1)
-        return labelled.groupBy(*keys).agg((agree * F.sum("n")).alias(f"{name}_n"), (agree * F.sum("b")).alias(f"{name}_b"))
-
-    def smoothed(blocked: str, n: str, wider: Column) -> Column:
-        return (F.coalesce(blocked, F.lit(0.0)) + SMOOTHING * wider) / (F.coalesce(n, F.lit(0.0)) + SMOOTHING)
-
-    share = smoothed("b", "n", smoothed("parent_b", "parent_n", smoothed("host_b", "host_n", F.coalesce("wider", F.lit(0.0)))))
-    judged = marked.join(own, ["host", "parent", "last"], "left").join(anywhere, ["parent", "last"], "left")
-    judged = judged.join(evidence("parent", "host", "parent"), ["host", "parent"], "left").join(evidence("host", "host"), "host", "left").withColumn("blocked_share", share)
+    large = _large_hosts(parsed)
+    marked = stored(_templates(parsed.withColumn("rule", matching_rule(rules)).withColumn("verdict", rule_verdict), large))
+    templates = marked.groupBy("host", "template").agg(F.count("verdict").alias("n"), F.count_if(F.col("verdict") == "block").alias("b"))
+    judged = _join(marked, _blocked_shares(templates), ["host", "template"], ["page_id", "path"], large)
     by_template = F.when(F.col("blocked_share") >= REJECT_FROM, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", by_template).alias("verdict"), F.concat(F.lit("/"), F.concat_ws("/", "template")).alias("template"), "blocked_share")
 

@@ -207,6 +207,17 @@ def test_a_template_without_labels_follows_its_host(spark):
     assert {r.host: r.verdict for r in found.collect()} == {"bad.net": "block", "mixed.net": "allow", "other.net": "allow"}
 
 
+def test_templates_tell_deep_paths_apart(spark):
+    """Rules that differ at the fifth segment decide what pages beside them, without a rule, are worth."""
+    rules = {"deep.net/a/b/c/d/bad/1": "block", "deep.net/a/b/c/d/good/1": "allow"}
+    urls = [f"http://deep.net/a/b/c/d/{part}/{k}" for part in ("bad", "good") for k in range(100, 300)]
+    pages = spark.createDataFrame([(k, u, "x", 1) for k, u in enumerate(urls)], "page_id bigint, url string, host string, n int")
+    found = url_templates.judge(pages.union(pages.limit(1)), rules).collect()
+    assert len(found) == 401
+    assert {(r.path.split("/")[5], r.verdict) for r in found if r.rule is None} == {("bad", "block"), ("good", "allow")}
+    assert url_templates.judge(pages.limit(0), rules).count() == 0
+
+
 @pytest.mark.parametrize(("module", "label", "score"), [(toxicity, "toxic", 0.98), (quality_model, "quality", 0.99)])
 def test_held_out_labels_are_predicted(spark, data_root, module, label, score):
     folder = os.path.join(data_root, "sf0.1")
