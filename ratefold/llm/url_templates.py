@@ -95,7 +95,9 @@ def _blocked_shares(templates: DataFrame) -> DataFrame:
     mean = F.try_divide(F.sum("b").over(siblings), F.sum("n").over(siblings))
     difference = F.try_divide("b", "n") - F.col("mean")
     error = F.sqrt(F.try_divide(F.col("mean") * (1 - F.col("mean")), F.col("n")))
-    nodes = nodes.withColumn("mean", mean).withColumn("side", F.when(F.abs(difference) > APART * error, F.signum(difference)).otherwise(0.0).cast("int"))
+    # A branch without labels joins no other: what is known above it reaches it by smoothing.
+    side = F.when(F.col("n") > 0, F.when(F.abs(difference) > APART * error, F.signum(difference)).otherwise(0.0)).cast("int")
+    nodes = nodes.withColumn("mean", mean).withColumn("side", side)
     alike = Window.partitionBy("host", "level", "parent", "side")
     merged = nodes.select("host", "level", "node", F.sum("n").over(alike).alias("n"), F.sum("b").over(alike).alias("b"))
 
