@@ -12,18 +12,21 @@ differ, and there the runs themselves are hashed and each is compared with the
 first of its kind, which extends the match exactly to the passage's first and
 last word. The first copy stays, later ones go.
 
-Everything is DataFrame expressions. A passage in a third of all documents
-adds some rows per copy; copies are never paired with each other.
+Words are hashed and winnowed in Arrow batches; matching and cutting are DataFrame
+expressions. A passage in a third of all documents adds some rows per copy;
+copies are never paired with each other.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratefold.llm.arrays import coefficients, mix, owners, segment_hashes, text_slices, words
 from ratefold.llm.tables import read, stored
 
 MIN_WORDS = 50
@@ -37,46 +40,95 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _hashes(text: str) -> Column:
-    """The hash of each word."""
-    return F.transform(F.split(F.btrim(text, F.lit(BLANKS)), r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
+def _combined(values: np.ndarray, at: np.ndarray | slice, offsets: list[int]) -> np.ndarray:
+    """A hash of the values at these offsets from each position."""
+    total = np.zeros(len(values), dtype=np.uint64)[at]
+    for k, factor in zip(offsets, coefficients(len(offsets)), strict=False):
+        total += values[k:][at] * factor
+    return mix(total)
 
 
-def _combined(values: Column, offsets: list[int], function: Callable[..., Column]) -> Column:
-    """``function`` of the values at these offsets from each position; those past the end are NULL."""
-    return _with(values, lambda a: F.transform(a, lambda _, i: function(*(F.get(a, i + k) for k in offsets))))
+def _grams(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the short n-gram that starts at each word, and the offsets of each text's words."""
+    starts, ends, bounds = words(data, offsets)
+    word, size = segment_hashes(data, starts, ends), min(GRAM, min_words - 1)
+    return _combined(word, slice(0, max(len(word) - size + 1, 0)), list(range(size))), bounds
 
 
-def _grams(words: Column, min_words: int) -> Column:
-    """The hash of the short n-gram that starts at each word."""
-    return _combined(words, list(range(min(GRAM, min_words - 1))), F.xxhash64)
+def _runs(grams: np.ndarray, at: np.ndarray, min_words: int) -> np.ndarray:
+    """A hash of all words of the run that begins at each of these positions."""
+    size = min(GRAM, min_words - 1)
+    last = min_words - size
+    return _combined(grams, at, sorted({*range(0, last, size), last}))
 
 
-def _run(grams: Column, start: Column, min_words: int) -> list[Column]:
-    """N-grams that together have all words of the run that begins at ``start``."""
-    last = min_words - min(GRAM, min_words - 1)
-    return [F.get(grams, start + k) for k in sorted({*range(0, last, min(GRAM, min_words - 1)), last})]
+def _least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbouring values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
 
 
-def _representatives(text: str, min_words: int) -> Column:
-    """``hash``, ``first``, ``last``: the runs that start at these words have the same representative. ``content`` is a hash of all their words."""
-    gram = min(GRAM, min_words - 1)
-    width = min_words - gram + 1
-    step = math.isqrt(width - 1) + 1
+def _stretches(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The text of each stretch, and its ``hash``, ``first``, ``last`` and ``content``.
 
-    def stretches(grams: Column) -> Column:
-        least = _combined(grams, list(range(step)), F.least)
-        return _with(_combined(least, sorted({*range(0, width - step, step), width - step}), F.least), lambda a: changes(grams, a))
-
-    def changes(grams: Column, a: Column) -> Column:
-        runs = F.slice(a, 1, F.greatest(F.size(a) - min_words + 1, F.lit(0)))
-        marked = F.transform(runs, lambda x, i: F.when((i == 0) | (x != F.get(a, i - 1)), F.struct(x.alias("hash"), i.alias("first"))))
-        end = lambda m, i: F.coalesce(F.get(m, i + 1)["first"], F.size(a) - min_words + 1) - 1
-        # The first and the last run of a stretch overlap, so together they have all its words.
-        content = lambda first, last: F.xxhash64(*_run(grams, first, min_words), *_run(grams, last, min_words), last - first)
-        return _with(F.filter(marked, lambda x: x.isNotNull()), lambda m: F.transform(m, lambda x, i: F.struct(x["hash"].alias("hash"), x["first"].alias("first"), end(m, i).alias("last"), content(x["first"], end(m, i)).alias("content"))))
-
-    return _with(_grams(_hashes(text), min_words), stretches)
+    The runs that start at the words from ``first`` to ``last`` have the same
+    representative; ``content`` is a hash of all their words.
+    """
+    grams, bounds = _grams(data, offsets, min_words)
+    owner = owners(bounds)
+    if len(owner) < min_words:
+        none = np.empty(0, dtype=np.int64)
+        return none, {"hash": none, "first": none.astype(np.int32), "last": none.astype(np.int32), "content": none}
+    least = _least(grams, min_words - min(GRAM, min_words - 1) + 1)
+    starts_in, ends_in = owner[: len(least)], owner[min_words - 1 :]
+    new = np.ones(len(least), dtype=bool)
+    new[1:] = (least[1:] != least[:-1]) | (starts_in[1:] != starts_in[:-1])
+    first = np.flatnonzero(new & (starts_in == ends_in))
+    text = owner[first]
+    last = bounds[text + 1] - min_words
+    more = np.flatnonzero(text[1:] == text[:-1])
+    last[more] = first[more + 1] - 1
+    # The first and the last run of a stretch overlap, so together they have all its words.
+    content = mix(_runs(grams, first, min_words) + mix(_runs(grams, last, min_words) + (last - first).astype(np.uint64)))
+    places = {"first": (first - bounds[text]).astype(np.int32), "last": (last - bounds[text]).astype(np.int32)}
+    return text, {"hash": least[first].view(np.int64), **places, "content": content.view(np.int64)}
+
+
+def _named(part: pa.RecordBatch, text: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    names = {c: part.column(c).take(pa.array(text)) for c in ("id", "version")}
+    return pa.record_batch(names | {c: pa.array(v) for c, v in columns.items()})
+
+
+def _all_stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of every text; ``texts`` has ``id``, ``version`` and ``text``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in text_slices(batch, "text"):
+                yield _named(part, *_stretches(data, offsets, min_words))
+
+    return texts.mapInArrow(find, "id bigint, version bigint, hash bigint, first int, last int, content bigint")
+
+
+def _single_runs(texts: DataFrame, min_words: int) -> DataFrame:
+    """``at`` and ``hash`` of each run in the ``stretches`` of these texts."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data, offsets in text_slices(batch, "text"):
+                grams, bounds = _grams(data, offsets, min_words)
+                lists = part.column("stretches")
+                first, last = (side.to_numpy().astype(np.int64) for side in lists.flatten().flatten())
+                length = last - first + 1
+                text = np.repeat(np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy()), length)
+                at = np.arange(len(text)) + np.repeat(first - np.cumsum(length) + length, length)
+                yield _named(part, text, {"at": at.astype(np.int32), "hash": _runs(grams, bounds[text] + at, min_words).view(np.int64)})
+
+    return texts.mapInArrow(find, "id bigint, version bigint, at int, hash bigint")
 
 
 def _version(text: str) -> Column:
@@ -89,7 +141,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     Only documents with such passages are listed. The order of the corpus is that
     of ``doc_id``; a copy that overlaps the first one in the same text stays.
     """
-    found = stored(documents.select(F.col("doc_id").cast("bigint").alias("id"), _version("text").alias("version"), F.explode(_representatives("text", min_words)).alias("run")).select("id", "version", "run.*"))
+    found = stored(_all_stretches(documents.select(F.col("doc_id").cast("bigint").alias("id"), _version("text").alias("version"), "text"), min_words))
     # Equal runs of one text that do not overlap can share one stretch only if it is that long.
     several = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("last") - F.col("first")).alias("stretch"), (F.min("content") != F.max("content")).alias("mixed"))
     several = several.where((F.col("n") > 1) | (F.col("stretch") >= min_words)).select("hash", (F.col("mixed") | (F.col("stretch") >= min_words)).alias("mixed"))
@@ -107,9 +159,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
 
     same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("id")) & (_version("text") == F.col("version"))
     doubtful = documents.select("doc_id", "text").join(stretches.hint("shuffle_hash"), same)
-    run = lambda grams, i: F.struct(i.alias("at"), F.xxhash64(*_run(grams, i, min_words)).alias("hash"))
-    runs = _with(_grams(_hashes("text"), min_words), lambda grams: F.flatten(F.transform("stretches", lambda s: F.transform(F.sequence(s["first"], s["last"]), lambda i: run(grams, i)))))
-    runs = stored(doubtful.select("id", "version", F.explode(runs).alias("run")).select("id", "version", "run.*"))
+    runs = stored(_single_runs(doubtful.select("id", "version", "text", "stretches"), min_words))
 
     single = repeats(runs, ["hash"], "at").where("again").select("id", "version", F.col("at").alias("first"), F.col("at").alias("last"))
     later = compared.where("again").select("id", "version", "first", "last").union(single)
