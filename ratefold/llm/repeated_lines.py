@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratefold.llm.arrays import coefficients, mix, owners, segment_hashes, text_slices, words
+from ratefold.llm.sets import MAP_BITS
 from ratefold.llm.tables import read, stored
 
 MIN_WORDS = 50
@@ -135,6 +136,22 @@ def _version(text: str) -> Column:
     return F.xxhash64(F.col(text))
 
 
+def _by_listing(rows: DataFrame, doc_id: str, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose id may be among the ``id`` of ``listed``, and all others, which need not be shuffled to find out.
+
+    What is broadcast is a map of ``MAP_BITS`` bits, whatever the number of ids. Rows without an id may be listed.
+    """
+    place = lambda column: F.pmod(F.col(column).cast("bigint"), F.lit(MAP_BITS)) + 1
+    bits = listed.select(place("id").alias("place")).where("place is not null").groupBy(F.bitmap_bucket_number("place").alias("bucket"))
+    bits = F.broadcast(bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+    marked = rows.select(F.struct("*").alias("row"), place(doc_id).alias("place"))
+    marked = marked.join(bits, F.bitmap_bucket_number("place") == F.col("bucket"), "left")
+    at = F.bitmap_bit_position("place")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    may_be = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.col("place").isNull())
+    return marked.where(may_be).select("row.*"), marked.where(~may_be).select("row.*")
+
+
 def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``id``, ``version`` (a hash of the text) and ``removed``: ``first`` and ``last`` word of each passage to remove, from 0.
 
@@ -158,7 +175,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     stretches = compared.where("not again").groupBy("id", "version").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
 
     same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("id")) & (_version("text") == F.col("version"))
-    doubtful = documents.select("doc_id", "text").join(stretches.hint("shuffle_hash"), same)
+    doubtful = _by_listing(documents.select("doc_id", "text"), "doc_id", stretches)[0].join(stretches.hint("shuffle_hash"), same)
     runs = stored(_single_runs(doubtful.select("id", "version", "text", "stretches"), min_words))
 
     single = repeats(runs, ["hash"], "at").where("again").select("id", "version", F.col("at").alias("first"), F.col("at").alias("last"))
@@ -166,7 +183,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     places = later.groupBy("id", "version").agg(F.array_sort(F.collect_set(F.struct("first", "last"))).alias("at"))
     opens = F.filter("at", lambda x, i: (i == 0) | (x["first"] > F.get("at", i - 1)["last"] + min_words))
     closes = F.filter("at", lambda x, i: (i == F.size("at") - 1) | (F.get("at", i + 1)["first"] > x["last"] + min_words))
-    return places.select("id", "version", F.zip_with(opens, closes, lambda a, b: F.struct(a["first"].alias("first"), (b["last"] + min_words - 1).alias("last"))).alias("removed"))
+    return stored(places.select("id", "version", F.zip_with(opens, closes, lambda a, b: F.struct(a["first"].alias("first"), (b["last"] + min_words - 1).alias("last"))).alias("removed")))
 
 
 def _cut(text: str, removed: str) -> Column:
@@ -193,10 +210,12 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     that repeat a ``doc_id`` and its text count as one document and are cut alike.
     """
     removed = repeated_passages(documents, min_words)
-    rows = documents.select(F.struct("*").alias("document"))
+    listed, others = _by_listing(documents.select(F.struct("*").alias("document")), "document.doc_id", removed)
     same = F.col("document.doc_id").cast("bigint").eqNullSafe(F.col("id")) & (_version("document.text") == F.col("version"))
     kept = F.when(F.col("removed").isNull(), F.col("document.text")).otherwise(_cut("document.text", "removed"))
-    return rows.join(removed.hint("shuffle_hash"), same, "left").select(F.col("document").withField("text", kept).alias("document"), F.coalesce("removed", F.array().cast("array<struct<first:int,last:int>>")).alias("removed"))
+    none = F.array().cast("array<struct<first:int,last:int>>")
+    cut = listed.join(removed.hint("shuffle_hash"), same, "left").select(F.col("document").withField("text", kept).alias("document"), F.coalesce("removed", none).alias("removed"))
+    return cut.union(others.select("document", none.alias("removed")))
 
 
 def drop_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
