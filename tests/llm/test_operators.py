@@ -184,6 +184,24 @@ def test_no_neighbour_is_missed_among_few_distinct_vectors(spark, distinct):
         assert own.sort_values("rank").vec_id.tolist() == order[1:11].tolist()
 
 
+def test_removed_passages_equal_a_search_of_all_runs(spark):
+    """Every run of 6 words is looked up in all texts; the first place where it stands keeps it."""
+    rng, n = random.Random(11), 6
+    prose = lambda k: [rng.choice("abcdefghijklmnopqrst") * rng.randint(1, 3) for _ in range(k)]
+    shared = [prose(rng.randint(6, 40)) for _ in range(8)]
+    texts = [sum((part for _ in range(rng.randint(0, 4)) for part in (prose(rng.randint(0, 15)), rng.choice(shared)[rng.randint(0, 3) :])), []) for _ in range(60)]
+    texts += [texts[3], prose(5)]
+    first, expected = {}, {}
+    for doc_id, text in enumerate(texts):
+        for at in range(len(text) - n + 1):
+            place = first.setdefault(tuple(text[at : at + n]), (doc_id, at))
+            if place[0] != doc_id or at >= place[1] + n:
+                expected.setdefault(doc_id, set()).update(range(at, at + n))
+    documents = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r.id: {w for p in r.removed for w in range(p["first"], p["last"] + 1)} for r in repeated_lines.repeated_passages(documents, n).collect()}
+    assert found == expected
+
+
 def test_urls_follow_rules_then_templates(spark):
     urls = ["http://A.Example.ORG/es/1?x", "https://example.org/en/12", "http://b.org", "http://x.com/de/5#a", None, "no url", "http://shop.net/de/7"]
     urls += [f"http://s{k}.com/de/{k}" for k in range(40)]
