@@ -11,7 +11,8 @@ that may differ, and such pairs share a key.
 What shares a key is compared by signature. Members are first compared with one
 of their key's only; that settles groups of near copies without pairing them.
 Keys whose members then still belong to different groups are compared in full,
-in blocks. Documents that hang together by signature are confirmed on their sets.
+in blocks. Documents that hang together by signature are confirmed on their sets:
+first the links found so far, then whatever these leave apart.
 """
 
 from __future__ import annotations
@@ -113,6 +114,13 @@ def close_signatures(signed: DataFrame, distance: int) -> DataFrame:
     return near.union(linked(open_groups, _within(distance), known="component"))
 
 
+def confirmed(links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the links ``a``, ``b`` whose sets have ``percent`` of their union in common."""
+    first, second = (sets.select(F.col("set").alias(name), F.col("values").alias(f"values_{name}")) for name in "ab")
+    both, sizes = F.size(F.array_intersect("values_a", "values_b")).cast("bigint"), F.size("values_a").cast("bigint") + F.size("values_b")
+    return links.join(first, "a").join(second, "b").where((100 + percent) * both >= percent * sizes).select("a", "b")
+
+
 def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
 
@@ -137,7 +145,7 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
     known = stored(texts.mapInArrow(sign, "doc_id bigint, size bigint, set bigint, signature array<bigint>"))
     filled = known.where("size > 0")
     copies = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    links = close_signatures(stored(filled.select("set", "signature").dropDuplicates(["set"])), largest_distance(percent))
+    links = stored(close_signatures(stored(filled.select("set", "signature").dropDuplicates(["set"])), largest_distance(percent)))
     parts = components(links).select(F.col("node").alias("set"), F.col("component").alias("part"))
     chosen, nameless = rows_of(copies.join(parts, "set"))
 
@@ -149,7 +157,9 @@ def near_duplicates(documents: DataFrame, n: int = 5, percent: int = 80) -> Data
 
     sets = texts.mapInArrow(whole, "set bigint, values array<bigint>")
     sets = stored((sets.dropDuplicates(["set"]) if nameless else sets).join(parts, "set"))
-    found = with_components(known, copies, linked(sets, jaccard(percent)))
+    sure = stored(confirmed(links, sets, percent))
+    joined = sets.join(components(sure).withColumnRenamed("node", "set"), "set", "left").withColumn("component", F.coalesce("component", "set"))
+    found = with_components(known, copies, sure.union(linked(joined, jaccard(percent), known="component")))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.llm.arrays import LOWER, mix, owners, segment_hashes, words
@@ -117,15 +117,26 @@ def linked(sets: DataFrame, similar: Callable[[list[np.ndarray]], np.ndarray], k
 
     ``sets`` has ``part``, ``set`` and ``values``. Sets with an equal ``known`` column are
     connected already and get no links. A large part is cut into blocks, and
-    tasks compare each two of them. What comes out says which sets hang together, not
-    each pair: a block connects its own members, and two blocks only what neither
-    connects alone.
+    tasks compare each two of them. Where the largest group of connected sets fills several
+    blocks, these are compared with all others but not with each other, so a part that is
+    mostly settled costs little more than its size. What comes out says which sets hang
+    together, not each pair: a block connects its own members, and two blocks only what
+    neither connects alone.
     """
-    sizes = sets.groupBy("part").agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_SETS), F.ceil(F.sum(F.size("values")) / BLOCK_VALUES)).alias("blocks"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    own = F.pmod(F.xxhash64("set"), F.col("blocks"))
     sets = sets.withColumn("known", F.col(known))
-    other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
-    dealt = sets.join(sizes.drop("members"), "part").select("part", "set", "known", "values", own.alias("own"), other.alias("other"))
+
+    def blocks(members: Column, values: Column) -> Column:
+        return F.greatest(F.ceil(members / BLOCK_SETS), F.ceil(values / BLOCK_VALUES))
+
+    groups = sets.groupBy("part", "known").agg(F.count(F.lit(1)).alias("members"), F.sum(F.size("values")).alias("values"))
+    sizes = groups.groupBy("part").agg(F.max(F.struct("members", "values", "known")).alias("main"), F.sum("members").alias("members"), F.sum("values").alias("values"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    settled = blocks(F.col("main.members"), F.col("main.values"))
+    sizes = sizes.select("part", F.col("main.known").alias("main"), F.when(settled > 1, settled).otherwise(0).alias("settled"), F.when(settled > 1, blocks(F.col("members") - F.col("main.members"), F.col("values") - F.col("main.values"))).otherwise(blocks(F.col("members"), F.col("values"))).alias("open"))
+
+    inside = (F.col("settled") > 0) & (F.col("known") == F.col("main"))
+    own = F.when(inside, F.col("open") + F.pmod(F.xxhash64("set"), F.col("settled"))).otherwise(F.pmod(F.xxhash64("set"), F.col("open")))
+    last = F.when(inside, F.col("open")).otherwise(F.col("open") + F.col("settled")) - 1
+    dealt = sets.join(sizes, "part").select("part", "set", "known", "values", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("other"))
     dealt = dealt.select("part", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), (F.col("own") > F.col("other")).alias("second"), "set", "known", "values")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from ratefold.llm import minhash
+from ratefold.llm import minhash, sets
 from ratefold.llm.sets import list_column
 
 
@@ -57,3 +57,28 @@ def test_a_large_group_of_near_copies_is_one_group(spark):
     found = minhash.near_duplicates(spark.createDataFrame([*enumerate(texts), (600, "other words here")], "doc_id bigint, text string"), n=4).collect()
     assert {r.component_id for r in found if r.doc_id < 600} == {0}
     assert {r.doc_id for r in found if r.kept} == {0, 600}
+
+
+def test_a_settled_group_is_linked_with_the_rest_as_by_all_pairs(spark, monkeypatch):
+    """Numbers on a line are similar next to each other; most are known to be connected."""
+    monkeypatch.setattr(sets, "BLOCK_SETS", 4)
+
+    def near(members):
+        place = np.array([m[0] for m in members])
+        return np.abs(place[:, None] - place[None, :]) <= 1
+
+    places = [*range(0, 30), *range(30, 33), 40, 41, 42, 43, 44, 50, 60]
+    rows = [(1, k, 0 if k < 30 else k, [k]) for k in places] + [(2, k, 100, [k]) for k in range(100, 109)]
+    found = sets.linked(spark.createDataFrame(rows, "part bigint, set bigint, component bigint, values array<bigint>"), near, known="component").collect()
+    group = {k: 0 if k < 30 else k for k in places}
+    for r in found:
+        low, high = sorted((group[r.a], group[r.b]))
+        group = {k: low if g == high else g for k, g in group.items()}
+    assert group == {k: 0 if k < 33 else 40 if k < 45 else k for k in places}
+
+
+def test_links_are_confirmed_at_the_limit(spark):
+    rows = [(1, list(range(9))), (2, list(range(1, 10))), (3, list(range(2, 11))), (4, [])]
+    known = spark.createDataFrame(rows, "set bigint, values array<bigint>")
+    links = spark.createDataFrame([(1, 2), (1, 3), (2, 3), (1, 4)], "a bigint, b bigint")
+    assert {(r.a, r.b) for r in minhash.confirmed(links, known, 80).collect()} == {(1, 2), (2, 3)}
