@@ -137,14 +137,14 @@ def append_audit(rows: DataFrame, audit: str) -> None:
     rows.select(*AUDIT_COLUMNS).write.mode("append").parquet(audit)
 
 
-def overwrite_partitions(rows: DataFrame, target: str) -> None:
+def overwrite_partitions(rows: DataFrame, target: str, columns: list[str] = TARGET_COLUMNS) -> None:
     """Replace exactly the date folders present in ``rows``.
 
     Rows are gathered by date, and adaptive execution splits a large date over
     several tasks, so small dates get one file and large ones are not held up.
     """
     (
-        rows.select(*TARGET_COLUMNS)
+        rows.select(*columns)
         .hint("rebalance", TARGET_PARTITION)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -11,27 +11,29 @@ which makes the stream order-independent:
   (F, run date Z) comes after o in (fetched_at, fetch_id) order;
 * rows with a NULL date always survive.
 
-So the stream keeps an append-only log of valid files and their converted
-rows, and each micro-batch recomputes only the date partitions its files
-touch, from the base table and the log.  A late or corrected file therefore
-lands in the right place even when a newer file of the same day was
-processed earlier.  Writes are keyed by micro-batch id, so a batch replayed
-after a restart rewrites the same folders and appends no audit row twice.
+A row that has been replaced never comes back, so the target itself is all the
+history the stream needs: each streamed row carries the file it came from in two
+extra columns, which readers of the target do not see. Beside it lies a small log
+with one row per valid file, in one folder per month. A micro-batch reads and
+rewrites only the dates its files touch. A late or corrected file therefore
+lands in the right place even when a newer file of the same day was processed
+earlier. A batch replayed after a restart first takes out the rows it had added
+itself, and appends no audit row twice.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from ratefold.functions.text import file_name, msg_error, msg_not_found, msg_replaced, shift_load_time
 from ratefold.operators import audit as A
 from ratefold.operators.contract import violations_per_fetch
 from ratefold.operators.convert import lenient_quotes
-from ratefold.operators.replace import publish
-from ratefold.schemas import AUDIT_COLUMNS, TARGET_COLUMNS, TARGET_PARTITION
+from ratefold.schemas import AUDIT_COLUMNS, TARGET_COLUMNS, TARGET_PARTITION, TARGET_SCHEMA
 from ratefold.sources import tables
 
 FETCH_SCHEMA = (
@@ -39,6 +41,17 @@ FETCH_SCHEMA = (
     "fetched_at timestamp_ntz, status int, content_type string, line_end string, error string"
 )
 ORDER = ["fetched_at", "fetch_id"]
+#: The target's columns and the file each row came from; NULL for rows stored before the stream.
+ORIGIN_SCHEMA = StructType(
+    [*TARGET_SCHEMA.fields, StructField("fetched_at", TimestampNTZType()), StructField("fetch_id", LongType())]
+)
+FILES_SCHEMA = "fetch_id bigint, feed_id bigint, run_date date, fetched_at timestamp_ntz, month string, batch bigint"
+
+
+def on_dates(column: str, dates: set) -> Column:
+    """Literal dates, so that a scan skips the folders of all others; None stands for rows without a date."""
+    known = F.col(column).isin(sorted(d for d in dates if d is not None))
+    return known | F.col(column).isNull() if None in dates else known
 
 
 class StreamLoad:
@@ -49,23 +62,29 @@ class StreamLoad:
         self.root = root.rstrip("/")
         self.loc = tables.Location(self.root)
         self.lines = lines
-        self.base = f"{self.root}/base"
-        self.ops = f"{self.root}/log/ops"
-        self.rows = f"{self.root}/log/rows"
+        self.files = f"{self.root}/log/files"
 
     def batch_dir(self, batch_id: int) -> str:
         return f"{self.root}/batches/{batch_id:08d}"
 
     def seed(self, store: DataFrame, audit: DataFrame | None = None) -> None:
-        """Start from a stored quote table: it becomes the base and the target."""
-        tables.seed_target(store, self.base)
+        """Start from a stored quote table, which becomes the target."""
         tables.seed_target(store, self.loc.target)
         if audit is not None:
             tables.seed_audit(audit, self.loc.audit)
         tables.ensure_tables(self.spark, self.loc.target, self.loc.audit)
+        self.spark.createDataFrame([], FILES_SCHEMA).write.mode("ignore").partitionBy("month", "batch").parquet(self.files)
 
-    def _log(self, path: str) -> DataFrame | None:
-        return self.spark.read.parquet(path) if tables.exists(self.spark, path) else None
+    def stored_rows(self, dates: set) -> DataFrame:
+        """The target's rows of these dates, with the file each came from."""
+        return self.spark.read.schema(ORIGIN_SCHEMA).parquet(self.loc.target).where(on_dates(TARGET_PARTITION, dates))
+
+    def latest_files(self, dates: set) -> DataFrame:
+        """The latest valid file so far of each feed day among these dates."""
+        days = {d for d in dates if d is not None}
+        logged = self.spark.read.schema(FILES_SCHEMA).parquet(self.files)
+        logged = logged.where(F.col("month").isin(sorted({f"m{d:%Y%m}" for d in days})) & on_dates("run_date", days))
+        return logged.groupBy("feed_id", F.col("run_date").alias(TARGET_PARTITION)).agg(F.max(F.struct(*ORDER)).alias("_last"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -76,7 +95,8 @@ class StreamLoad:
         fetched = spark.read.parquet(f"{bdir}/responses")
 
         ok = fetched.where(F.col("status") == 200).select("fetch_id", "feed_id", "run_date", "fetched_at")
-        lines = self.lines.join(ok, "fetch_id", "inner")
+        first, last = ok.agg(F.min("fetch_id"), F.max("fetch_id")).first()
+        lines = self.lines.where(F.col("fetch_id").between(first, last)).join(ok, "fetch_id", "inner")
         bad = violations_per_fetch(lines)
         valid = ok.join(bad, "fetch_id", "left_anti")
         rows = lenient_quotes(
@@ -84,42 +104,36 @@ class StreamLoad:
             ["fetch_id", "feed_id", "fetched_at", "run_date"],
             shift_load_time(F.col("fetched_at")),
         )
-        # The log is keyed by batch id: a replayed batch overwrites its own folder.
-        valid.write.mode("overwrite").parquet(f"{self.ops}/batch={batch_id}")
-        rows.write.mode("overwrite").parquet(f"{self.rows}/batch={batch_id}")
-
-        all_ops = spark.read.parquet(self.ops).drop("batch")
-        all_rows = spark.read.parquet(self.rows).drop("batch")
-        new_rows = spark.read.parquet(f"{self.rows}/batch={batch_id}")
-        touched_df = (
-            valid.select(F.col("run_date").alias("_d"))
-            .unionByName(new_rows.select(F.col("dtReferencia").alias("_d")))
-            .distinct()
-        )
-        last = all_ops.groupBy("feed_id", "run_date").agg(F.max(F.struct(*ORDER)).alias("_last"))
-
-        base = tables.read_target(spark, self.base)
-        base_t = base.join(touched_df, base["dtReferencia"].eqNullSafe(touched_df["_d"]), "left_semi")
-        base_keep = base_t.join(
-            last,
-            (base_t["feed_id"] == last["feed_id"]) & (base_t["dtReferencia"] == last["run_date"]),
-            "left_anti",
+        # A replayed batch overwrites its own folders of the log.
+        (
+            valid.select("*", F.date_format("run_date", "'m'yyyyMM").alias("month"), F.lit(batch_id).alias("batch"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("month", "batch")
+            .parquet(self.files)
         )
-        rows_t = all_rows.join(touched_df, all_rows["dtReferencia"].eqNullSafe(touched_df["_d"]), "left_semi")
-        lj = rows_t.join(
-            last,
-            (rows_t["feed_id"] == last["feed_id"]) & (rows_t["dtReferencia"] == last["run_date"]),
-            "left",
+        new_rows = tables.write_staging(rows, f"{bdir}/rows")
+        valid = tables.write_staging(valid, f"{bdir}/valid")
+        touched = {
+            r[0] for r in valid.select("run_date").union(new_rows.select(TARGET_PARTITION)).distinct().collect()
+        }
+
+        current = self.stored_rows(touched)
+        others = current.join(valid.select("fetch_id"), "fetch_id", "left_anti").select(*ORIGIN_SCHEMA.names)
+        here = valid.select("feed_id", F.col("run_date").alias(TARGET_PARTITION), F.lit(True).alias("_here")).distinct()
+        day = ["feed_id", TARGET_PARTITION]
+        replaced = F.when(F.col("fetch_id").isNull(), F.col("_here")).otherwise(F.col("_last") > F.struct(*ORDER))
+        parts = (
+            others.unionByName(new_rows.select(*ORIGIN_SCHEMA.names))
+            .join(self.latest_files(touched), day, "left")
+            .join(here, day, "left")
+            .where(~F.coalesce(replaced, F.lit(False)))
+            .select(*ORIGIN_SCHEMA.names)
         )
-        rows_keep = lj.where(
-            F.col("_last").isNull() | (F.col("_last") <= F.struct(rows_t["fetched_at"], rows_t["fetch_id"]))
-        ).select(*[rows_t[c] for c in TARGET_COLUMNS])
-        parts = base_keep.select(*TARGET_COLUMNS).unionByName(rows_keep)
 
         # Deleted rows per file, counted on the target before this batch publishes.
-        current = tables.read_target(spark, self.loc.target)
         deleted = (
-            current.join(
+            current.select(*TARGET_COLUMNS).join(
                 valid, (current["feed_id"] == valid["feed_id"]) & (current["dtReferencia"] == valid["run_date"])
             )
             .groupBy(valid["fetch_id"])
@@ -129,7 +143,6 @@ class StreamLoad:
 
         staging = f"{bdir}/partitions"
         parts.write.mode("overwrite").parquet(staging)
-        touched = tables.distinct_dates(touched_df, "_d")
 
         if not tables.exists(spark, f"{bdir}/audit_rows"):
             status = F.col("status")
@@ -162,7 +175,10 @@ class StreamLoad:
             numbered = A.numbered(audit_rows, tables.read_audit(spark, self.loc.audit))
             numbered.write.mode("overwrite").parquet(f"{bdir}/audit_rows")
 
-        publish(spark, staging, self.loc.target, touched)
+        staged = spark.read.schema(ORIGIN_SCHEMA).parquet(staging)
+        tables.overwrite_partitions(staged, self.loc.target, ORIGIN_SCHEMA.names)
+        left = tables.distinct_dates(staged, TARGET_PARTITION)
+        tables.empty_partitions(spark, self.loc.target, sorted(touched - left - {None}))
         planned = spark.read.parquet(f"{bdir}/audit_rows")
         low = planned.agg(F.min("coControleExecucao")).first()[0]
         if low is not None:

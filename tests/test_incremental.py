@@ -111,3 +111,28 @@ def test_stream_load_is_order_independent(spark, scratch):
     start_stream_load(spark, os.path.join(src, "*"), load, os.path.join(scratch, "ckpt")).awaitTermination()
     assert bag(tables.read_target(spark, load.loc.target)) == expected
     assert tables.read_audit(spark, load.loc.audit).count() == len(rows)
+
+
+def test_a_micro_batch_reads_only_the_dates_it_touches(spark, scratch):
+    """A replayed batch changes nothing, and an untouched date keeps its files."""
+    store = [quote(7, "2024-01-10", 1), quote(7, "2024-03-01", 2), quote(7, None, 9)]
+    fetches = fetches_df(spark, [fetch(1, 7, "2024-01-10", "2024-01-11 20:00:00"), fetch(2, 7, "2024-01-10", "2024-01-11 09:00:00")])
+    lines = lines_df(spark, {1: [day_line("2024-01-10", 4), day_line("2024-01-09", 5)], 2: [day_line("2024-01-10", 6), ";7;A;USD;1,0;1,0;1,0;1,0"]})
+    load = StreamLoad(spark, os.path.join(scratch, "bounded"), lines)
+    load.seed(store_df(spark, store))
+
+    def files(day):
+        return set(os.listdir(os.path.join(load.loc.target, f"dtReferencia={day}")))
+
+    untouched = files("2024-03-01")
+    touched = load.stored_rows({dt.date(2024, 1, 10)})
+    assert {os.path.basename(os.path.dirname(f)) for f in touched.inputFiles()} >= {"dtReferencia=2024-01-10"}
+    assert "PartitionFilters: [isnotnull(dtReferencia" in touched._jdf.queryExecution().toString()
+    load.process(fetches.where("fetch_id = 1"), 0)
+    load.process(fetches.where("fetch_id = 2"), 1)  # fetched earlier, arrives later
+    once = bag(tables.read_target(spark, load.loc.target))
+    assert once == sequential(spark, store, fetches, lines)
+    load.batch_dir = lambda batch_id: os.path.join(scratch, f"replayed-{batch_id}")
+    load.process(fetches.where("fetch_id = 2"), 1)  # as after a stop before the batch was marked as done
+    assert bag(tables.read_target(spark, load.loc.target)) == once
+    assert files("2024-03-01") == untouched
