@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratefold.llm.tables import stored
+from ratefold.llm.tables import release, stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -24,4 +24,5 @@ def components(edges: DataFrame) -> DataFrame:
         step = stored(nearer.join(up, "near").select("node", F.least("near", "above").alias("component"), (F.least("near", "above") < F.col("old")).alias("moved")))
         found = step.drop("moved")
         if step.where("moved").isEmpty():
+            release(edges)
             return found

@@ -52,19 +52,19 @@ def list_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values))
 
 
-def rows_of(ids: DataFrame) -> tuple[Callable[[pa.RecordBatch], pa.RecordBatch], bool]:
-    """A filter for batches that keeps all rows whose ``doc_id`` is in ``ids``, and few others.
+def in_map(ids: DataFrame) -> tuple[Callable[[pa.Array], np.ndarray], bool]:
+    """Says for a column of ids which are in the ``doc_id`` of ``ids``; true for all of these and few others.
 
-    It holds a map of ``MAP_BITS`` bits, whatever the number of ids. A NULL among
-    them keeps all rows without an id; the second result says whether that is so.
+    It holds a map of ``MAP_BITS`` bits, whatever the number of ids. The second result
+    says whether a NULL is among them; it is then true for every NULL.
     """
     bit = ids.select((F.pmod(F.col("doc_id"), F.lit(MAP_BITS)) + 1).alias("bit"))
     pieces = bit.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
     wanted = ids.sparkSession.sparkContext.broadcast({r.bucket: bytes(r.bits) for r in pieces if r.bucket is not None})
     nameless = any(r.bucket is None for r in pieces)
 
-    def keep(batch: pa.RecordBatch) -> pa.RecordBatch:
-        place = batch.column("doc_id").fill_null(0).to_numpy() % MAP_BITS
+    def among(column: pa.Array) -> np.ndarray:
+        place = column.fill_null(0).to_numpy() % MAP_BITS
         bits, found = wanted.value, np.zeros(len(place), dtype=bool)
         bucket = place // 32768 + 1
         for number in np.unique(bucket).tolist():
@@ -72,10 +72,15 @@ def rows_of(ids: DataFrame) -> tuple[Callable[[pa.RecordBatch], pa.RecordBatch],
                 own = bucket == number
                 at = place[own] % 32768
                 found[own] = (np.frombuffer(bits[number], dtype=np.uint8)[at >> 3] >> (at & 7)) & 1 == 1
-        unnamed = batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
-        return batch.filter(pa.array(np.where(unnamed, nameless, found)))
+        return np.where(column.is_null().to_numpy(zero_copy_only=False), nameless, found)
+
+    return among, nameless
 
-    return keep, nameless
+
+def rows_of(ids: DataFrame) -> tuple[Callable[[pa.RecordBatch], pa.RecordBatch], bool]:
+    """A filter for batches that keeps all rows whose ``doc_id`` is in ``ids``, and few others; see ``in_map``."""
+    among, nameless = in_map(ids)
+    return lambda batch: batch.filter(pa.array(among(batch.column("doc_id")))), nameless
 
 
 def jaccard(percent: int) -> Callable[[list[np.ndarray]], np.ndarray]:

@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 from ratefold.llm.arrays import mix, owners, text_slices, totals
 from ratefold.llm.components import components
-from ratefold.llm.sets import jaccard, linked, list_column, rows_of, set_ids, shingles, with_components
-from ratefold.llm.tables import read, stored
+from ratefold.llm.sets import in_map, jaccard, linked, list_column, rows_of, set_ids, shingles, with_components
+from ratefold.llm.tables import read, release, stored
 
 ORDERS = 3
 
@@ -102,11 +102,12 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack
 
     lists = "prefix bigint, tokens array<bigint>, ends array<bigint>"
     # The first order's only part is a stored column: Spark would drop a constant from the keys and shuffle again.
-    known = stored(texts.mapInArrow(first, f"doc_id bigint, size bigint, part bigint, set bigint, {lists}"))
-    filled = known.where("size > 0")
-    parts = components(prefixes.edges(filled))
+    listed = stored(texts.mapInArrow(first, f"doc_id bigint, size bigint, part bigint, set bigint, {lists}"))
+    parts = components(prefixes.edges(listed.where("size > 0")))
+    known = stored(listed.select("doc_id", "size", "set"))
+    release(listed)
 
-    copies = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    copies = known.where("size > 0").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
     chosen, nameless = rows_of(copies.join(parts.select(F.col("node").alias("set")), "set"))
 
     def again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,11 +131,23 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80, slack
 
 
 def one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of each group of similar ones, with all its columns; others unchanged."""
+    """The document with the smallest id of each group of similar ones, with all its columns; others unchanged.
+
+    Only texts that may have to go are shuffled to find those that do; the others stay where they are read.
+    """
     found = similar_documents(documents, n, percent)
-    extra = found.where("component_id <> doc_id").select(F.col("doc_id").alias("extra_id")).distinct()
-    extra = extra.hint("shuffle_hash")
-    return documents.join(extra, documents["doc_id"].cast("bigint") == extra["extra_id"], "left_anti")
+    extra = stored(found.where("component_id <> doc_id").select("doc_id").distinct())
+    among, _ = in_map(extra)
+
+    @F.arrow_udf("boolean")
+    def may_go(ids: pa.Array) -> pa.Array:
+        return pa.array(among(ids))
+
+    doc_id = F.col("doc_id").cast("bigint")
+    marked = documents.withColumn("may_go", may_go(doc_id))
+    extra = extra.select(F.col("doc_id").alias("extra_id")).hint("shuffle_hash")
+    rest = marked.where("may_go").join(extra, doc_id == F.col("extra_id"), "left_anti")
+    return marked.where("not may_go").union(rest).drop("may_go")
 
 
 def documents_by_similarity(spark: SparkSession, folder: str) -> DataFrame:
