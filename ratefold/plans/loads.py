@@ -74,6 +74,10 @@ class Part:
     def listed(self) -> str:
         return f"{self.root}/files"
 
+    @property
+    def folders(self) -> str:
+        return f"{self.root}/folders"
+
     @property
     def staging(self) -> str:
         return f"{self.root}/staging"
@@ -262,7 +266,7 @@ def load_files(
     part = Part(loc.run_dir(run_id))
 
     def days() -> tuple[DataFrame, DataFrame]:
-        listed = tables.write_staging(files.day_files(spark, folder), part.listed)
-        return stored_days(listed), files.file_payloads(spark, folder, listed)
+        listed = tables.write_staging(files.day_files(spark, folder, part.folders), part.listed)
+        return stored_days(listed), files.file_payloads(folder, listed)
 
     return run_part(spark, part, days, loc, profile, as_of)

@@ -18,9 +18,13 @@ in a binary column), which keeps each file whole in a single row:
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -257,38 +261,62 @@ def stored_files(spark: SparkSession, path: str) -> DataFrame:
 # A daily file on storage: the feed's folder, then the run date as file name.
 DAY_FILE = r"/([0-9]{1,18})/([0-9]{8})\.csv$"
 
+#: File contents that a task holds before it hands them on.
+READ_BYTES = 8 << 20
 
-def _with_day(paths: DataFrame) -> DataFrame:
-    """The feed and run date that each path names; paths that name none are left out."""
-    named = paths.withColumns(
-        {
-            "feed_id": F.regexp_extract("path", DAY_FILE, 1).try_cast("bigint"),
-            "run_date": file_date(F.regexp_extract("path", DAY_FILE, 2)),
-        }
-    )
-    return named.where(F.col("feed_id").isNotNull() & F.col("run_date").isNotNull())
 
+def _entries(folders: DataFrame, path: str) -> DataFrame:
+    """What lies directly in each folder of the store that holds ``path``; hidden names are left out."""
 
-def day_files(spark: SparkSession, path: str) -> DataFrame:
-    """The feed days with a file named ``<feed_id>/<yyyyMMdd>.csv`` anywhere below ``path``.
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = fs.FileSystem.from_uri(path)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                found = [f for f in store.get_file_info(fs.FileSelector(folder)) if not re.match(r"\.|_[^=]*$", f.base_name)]
+                yield pa.record_batch({"path": pa.array([f.path for f in found], pa.string()), "is_folder": pa.array([f.type == fs.FileType.Directory for f in found], pa.bool_())})
 
-    This is Spark's own list of files, which it keeps for any read. Reading would
-    not do: a scan skips files of zero bytes, and those count as found.
-    """
-    paths = pa.table({"path": pa.array(stored_files(spark, path).inputFiles(), pa.string())})
-    return _with_day(spark.createDataFrame(paths)).select("feed_id", "run_date").distinct()
+    return folders.mapInArrow(entries, "path string, is_folder boolean")
 
 
-def file_payloads(spark: SparkSession, path: str, days: DataFrame) -> DataFrame:
-    """The content of each day's file: ``feed_id``, ``run_date`` and ``content``.
+def day_files(spark: SparkSession, path: str, staging: str) -> DataFrame:
+    """The feed days with a file named ``<feed_id>/<yyyyMMdd>.csv`` anywhere below ``path``, and that file.
 
-    A file that no scan returns is empty. Of several files for one feed day the last
-    by path counts; it is chosen from the names alone.
+    Tasks list the folders, one level after the other, into ``staging``, so the
+    number of files is not bounded by the driver's memory. Files of zero bytes count
+    as found. Of several files for one feed day the last by path counts.
     """
-    found = _with_day(stored_files(spark, path).select("path", "content"))
-    last = found.groupBy("feed_id", "run_date").agg(F.max("path").alias("path"))
-    contents = found.select("path", "content").join(last, "path").select("feed_id", "run_date", "content")
-    return days.join(contents, ["feed_id", "run_date"], "left").withColumn("content", F.coalesce("content", F.lit(b"")))
+    level = spark.createDataFrame([(fs.FileSystem.from_uri(path)[1],)], "path string")
+    levels: list[DataFrame] = []
+    while not levels or not level.isEmpty():
+        levels.append(tables.write_staging(_entries(level, path), f"{staging}/{len(levels)}"))
+        level = levels[-1].where("is_folder").select("path").repartition("path")
+    paths = reduce(DataFrame.union, levels).where(~F.col("is_folder")).select("path")
+    named = paths.select(
+        F.regexp_extract("path", DAY_FILE, 1).try_cast("bigint").alias("feed_id"),
+        file_date(F.regexp_extract("path", DAY_FILE, 2)).alias("run_date"),
+        "path",
+    )
+    named = named.where(F.col("feed_id").isNotNull() & F.col("run_date").isNotNull())
+    return named.groupBy("feed_id", "run_date").agg(F.max("path").alias("path"))
+
+
+def file_payloads(path: str, days: DataFrame) -> DataFrame:
+    """The content of each day's file: ``feed_id``, ``run_date`` and ``content``, from what :func:`day_files` found."""
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = fs.FileSystem.from_uri(path)
+        for batch in batches:
+            first, held, size = 0, [], 0
+            for k, name in enumerate(batch.column("path").to_pylist(), 1):
+                with store.open_input_stream(name) as file:
+                    held.append(file.read())
+                size += len(held[-1])
+                if k == batch.num_rows or size > READ_BYTES:
+                    rows = batch.slice(first, len(held))
+                    yield pa.record_batch({"feed_id": rows.column("feed_id"), "run_date": rows.column("run_date"), "content": pa.array(held, pa.binary())})
+                    first, held, size = k, [], 0
+
+    return days.repartition("path").mapInArrow(contents, "feed_id bigint, run_date date, content binary")
 
 
 def read_files(

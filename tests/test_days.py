@@ -51,6 +51,16 @@ def test_files_in_a_folder_replace_their_days(spark, scratch, profile):
     assert tables.read_audit(spark, loc.audit).count() == 3
 
 
+def test_tasks_find_day_files_at_any_depth(spark, scratch):
+    folder = f"{scratch}/published"
+    for name in ("7/20240115.csv", "new/7/20240115.csv", "new/deep/8/20240116.csv", "_temporary/9/20240117.csv", "8/notes.csv"):
+        write(folder, name, [name])
+    write(folder, "9/20240118.csv", [])
+    days = tables.write_staging(files.day_files(spark, f"file://{folder}", f"{scratch}/folders"), f"{scratch}/days")
+    found = {(r.feed_id, r.run_date.day): bytes(r.content) for r in files.file_payloads(f"file://{folder}", days).collect()}
+    assert found == {(7, 15): b"new/7/20240115.csv\n", (8, 16): b"new/deep/8/20240116.csv\n", (9, 18): b""}
+
+
 def test_a_landing_stopped_half_way_loses_nothing(spark, scratch):
     landing = f"{scratch}/landing"
     log = [fetch(k, k % 3, f"2024-01-{10 + k // 3:02d}", f"2024-01-20 20:{k:02d}:00") for k in range(12)]
