@@ -41,6 +41,8 @@ FETCH_SCHEMA = (
     "fetched_at timestamp_ntz, status int, content_type string, line_end string, error string"
 )
 ORDER = ["fetched_at", "fetch_id"]
+#: Bytes of fetch log that one micro-batch takes from a backlog.
+BACKLOG = 1 << 30
 #: The target's columns and the file each row came from; NULL for rows stored before the stream.
 ORIGIN_SCHEMA = StructType(
     [*TARGET_SCHEMA.fields, StructField("fetched_at", TimestampNTZType()), StructField("fetch_id", LongType())]
@@ -193,10 +195,16 @@ class StreamLoad:
 
 
 def start_stream_load(
-    spark: SparkSession, source: str, load: StreamLoad, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, load: StreamLoad, checkpoint: str, files_per_batch: int = 1, bytes_per_batch: int | None = None
 ):
-    """Start the streamed load over fetch-log files at ``source``."""
-    stream = spark.readStream.schema(FETCH_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    """Start the streamed load over fetch-log files at ``source``.
+
+    A micro-batch rewrites every date it touches. Where many files wait that touch
+    the same dates, ``bytes_per_batch`` is the better limit: it takes together as
+    many files as it allows, so that their number does not multiply the writing.
+    """
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {"maxFilesPerTrigger": files_per_batch}
+    stream = spark.readStream.schema(FETCH_SCHEMA).options(**limit).parquet(source)
     return (
         stream.writeStream.foreachBatch(load.process)
         .option("checkpointLocation", checkpoint)
@@ -211,5 +219,5 @@ def stream_load_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
     root = f"{tables.work_root(spark)}/ratefold/stream_load_quotes-{uuid.uuid4().hex}"
     load = StreamLoad(spark, root, spark.read.parquet(f"{sf}/rate_lines.parquet"))
     load.seed(spark.read.parquet(f"{sf}/rate_store.parquet"))
-    start_stream_load(spark, f"{sf}/rate_fetches*.parquet", load, f"{root}/checkpoint").awaitTermination()
+    start_stream_load(spark, f"{sf}/rate_fetches*.parquet", load, f"{root}/checkpoint", bytes_per_batch=BACKLOG).awaitTermination()
     return tables.read_target(spark, load.loc.target)

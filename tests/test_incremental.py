@@ -113,6 +113,18 @@ def test_stream_load_is_order_independent(spark, scratch):
     assert tables.read_audit(spark, load.loc.audit).count() == len(rows)
 
 
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, scratch):
+    days = ["2024-01-10", "2024-01-11", "2024-01-12"]
+    for k, day in enumerate(days):
+        spark.createDataFrame(fetches_df(spark, [fetch(k, 7, day, "2024-01-20 20:00:00")]).collect(), FETCH_SCHEMA).write.parquet(f"{scratch}/log/{k}")
+    lines = lines_df(spark, {k: [day_line(day, 4)] for k, day in enumerate(days)})
+    load = StreamLoad(spark, f"{scratch}/backlog", lines)
+    load.seed(store_df(spark, [quote(7, "2024-01-10", 1)]))
+    start_stream_load(spark, f"{scratch}/log/*", load, f"{scratch}/ckpt", bytes_per_batch=1 << 20).awaitTermination()
+    assert os.listdir(f"{load.root}/batches") == ["00000000"]
+    assert bag(tables.read_target(spark, load.loc.target).select("dtReferencia", "coMoeda")) == {(dt.date.fromisoformat(day), 4): 1 for day in days}
+
+
 def test_a_micro_batch_reads_only_the_dates_it_touches(spark, scratch):
     """A replayed batch changes nothing, and an untouched date keeps its files."""
     store = [quote(7, "2024-01-10", 1), quote(7, "2024-03-01", 2), quote(7, None, 9)]
