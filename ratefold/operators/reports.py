@@ -21,9 +21,14 @@ def fetched_lines(fetches: DataFrame, lines: DataFrame, extra: list[str] | None
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Groups of 2 or more identical lines within one file (NULL equals NULL)."""
+    """Groups of 2 or more identical lines within one file (NULL equals NULL).
+
+    Few lines repeat, so combining them where they are read would only hold a whole
+    split of a compressed table in memory. They are dealt by file first.
+    """
     return (
-        lines.groupBy("fetch_id", *FIELDS)
+        lines.repartition("fetch_id")
+        .groupBy("fetch_id", *FIELDS)
         .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("fetch_id", "first_line_no", "copies")
