@@ -78,12 +78,13 @@ def store_duplicates(store: DataFrame) -> DataFrame:
 def preview(lines: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` lines of every file.
 
-    A ranking filter on a window: Spark keeps only the top ``n`` of each file
-    on the map side before the shuffle.
+    Lines are dealt by file before they are ranked. Ranking them where they are read
+    would sort a whole split of a compressed table in memory.
     """
     w = Window.partitionBy("fetch_id").orderBy("line_no")
     return (
-        lines.withColumn("_r", F.row_number().over(w))
+        lines.repartition("fetch_id")
+        .withColumn("_r", F.row_number().over(w))
         .where(F.col("_r") <= n)
         .select("fetch_id", "line_no", *FIELDS)
     )

@@ -1,6 +1,6 @@
 import pytest
 
-from ratefold.operators.reports import duplicate_lines
+from ratefold.operators.reports import duplicate_lines, preview
 from tests.inputs import lines_df
 
 SAME, OTHER = "10/01/2024;1;A;USD;1,0;1,0;1,0;1,0", "10/01/2024;2;A;EUR;1,0;1,0;1,0;1,0"
@@ -8,7 +8,7 @@ SAME, OTHER = "10/01/2024;1;A;USD;1,0;1,0;1,0;1,0", "10/01/2024;2;A;EUR;1,0;1,0;
 
 @pytest.mark.parametrize(
     ("report", "rows"),
-    [(duplicate_lines, {(1, 1, 2), (2, 2, 6)})],
+    [(duplicate_lines, {(1, 1, 2), (2, 2, 6)}), (preview, {(1, 1), (1, 2), (1, 3), *((2, k) for k in range(1, 6))})],
 )
 def test_lines_are_dealt_by_file_before_they_are_compared(spark, report, rows):
     found = report(lines_df(spark, {1: [SAME, OTHER, SAME], 2: [OTHER, *[SAME] * 6]}))
