@@ -143,10 +143,10 @@ def one_of_each(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFram
     def may_go(ids: pa.Array) -> pa.Array:
         return pa.array(among(ids))
 
-    doc_id = F.col("doc_id").cast("bigint")
-    marked = documents.withColumn("may_go", may_go(doc_id))
+    marked = documents.withColumn("may_go", may_go(F.col("doc_id").cast("bigint")))
     extra = extra.select(F.col("doc_id").alias("extra_id")).hint("shuffle_hash")
-    rest = marked.where("may_go").join(extra, doc_id == F.col("extra_id"), "left_anti")
+    rest = marked.where("may_go")
+    rest = rest.join(extra, rest["doc_id"].cast("bigint") == extra["extra_id"], "left_anti")
     return marked.where("not may_go").union(rest).drop("may_go")
 
 
