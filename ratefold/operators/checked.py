@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratefold.functions.parsing import code_int, date_dayfirst, is_missing, rate_lenient
-from ratefold.operators.contract import TEXT_MAX, rules_column
+from ratefold.operators.contract import TEXT_MAX, rules_broken
 from ratefold.operators.convert import lenient_quotes, strict_flags
 from ratefold.schemas import QUOTE_COLUMNS, RATE_FIELDS, TEXT_FIELDS
 
@@ -44,7 +44,7 @@ def checked_quotes(lines: DataFrame, keep: list[str], profile: str, load_time: C
     first two are always false.
     """
     if profile == "lenient":
-        faults = [F.lit(False).alias("incomplete"), F.lit(False).alias("malformed"), F.size(rules_column(lines)).alias("broken")]
+        faults = [F.lit(False).alias("incomplete"), F.lit(False).alias("malformed"), rules_broken(lines).alias("broken")]
         return lenient_quotes(lines, [*keep, *faults], load_time)
     if profile != "strict":
         raise ValueError(f"profile must be one of {PROFILES}")

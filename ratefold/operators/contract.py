@@ -17,28 +17,26 @@ from ratefold.schemas import RATE_FIELDS, TEXT_FIELDS
 TEXT_MAX = 3
 
 
-def broken_rules(code: Column, texts: dict[str, Column], raw_rates: dict[str, Column]) -> Column:
-    """Array of the rule names a row breaks (empty when it keeps them all)."""
-    checks = [F.when(code.isNull(), F.lit("coMoeda_null"))]
-    for name in TEXT_FIELDS:
-        checks.append(F.when(F.char_length(texts[name]) > TEXT_MAX, F.lit(f"{name}_length")))
-    for name in RATE_FIELDS:
-        checks.append(F.when(rate_too_large(raw_rates[name]), F.lit(f"{name}_range")))
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
-
-
-def rules_column(lines: DataFrame) -> Column:
-    """Rules broken by a lenient line; ``lines`` holds the text fields.
+def rules(lines: DataFrame) -> dict[str, Column]:
+    """For each rule, whether a lenient line breaks it; ``lines`` holds the text fields.
 
     The code may be text or an INT already parsed by a declared-schema scan.
     """
     from ratefold.operators.convert import _code
 
-    return broken_rules(
-        _code(lines),
-        {n: blank_to_null(n) for n in TEXT_FIELDS},
-        {n: blank_to_null(n) for n in RATE_FIELDS},
-    )
+    checks = {"coMoeda_null": _code(lines).isNull()}
+    checks |= {f"{n}_length": F.char_length(blank_to_null(n)) > TEXT_MAX for n in TEXT_FIELDS}
+    return checks | {f"{n}_range": rate_too_large(blank_to_null(n)) for n in RATE_FIELDS}
+
+
+def rules_column(lines: DataFrame) -> Column:
+    """Array of the rule names a lenient line breaks (empty when it keeps them all)."""
+    return F.filter(F.array(*[F.when(broken, F.lit(name)) for name, broken in rules(lines).items()]), lambda x: x.isNotNull())
+
+
+def rules_broken(lines: DataFrame) -> Column:
+    """How many rules a lenient line breaks; unlike the array of names, this shares its parses with the quote."""
+    return sum(F.when(broken, 1).otherwise(0) for broken in rules(lines).values())
 
 
 def violations(lines: DataFrame, keep: list[str]) -> DataFrame:
@@ -49,7 +47,7 @@ def violations(lines: DataFrame, keep: list[str]) -> DataFrame:
 def violations_per_fetch(lines: DataFrame) -> DataFrame:
     """Number of broken rules per fetch, for fetches with at least one."""
     return (
-        lines.select("fetch_id", F.size(rules_column(lines)).alias("_n"))
+        lines.select("fetch_id", rules_broken(lines).alias("_n"))
         .where(F.col("_n") > 0)
         .groupBy("fetch_id")
         .agg(F.sum("_n").cast("bigint").alias("n_violations"))

@@ -5,6 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ratefold.functions.parsing import date_dayfirst, date_fixed
+from ratefold.operators.checked import checked_quotes
 from ratefold.operators.contract import violations
 from ratefold.operators.convert import lenient_quotes, strict_quotes
 from ratefold.sources import files
@@ -73,3 +75,20 @@ def test_code_needs_ascii_digits(spark):
     scan = files.scan_typed(files.replay_fetches(f, ls), ["fetch_id"])
     assert [r["coMoeda"] for r in scan.orderBy("line_no").collect()] == [None, None, 7]
     assert [r["coMoeda"] for r in lenient_quotes(ls, ["line_no"]).orderBy("line_no").collect()] == [None, None, 7]
+
+
+def test_broken_rules_are_counted_in_generated_code(spark):
+    """Spark interprets lambdas, and what they read is parsed once more for each rule."""
+    _, lines = edge(spark)
+    counted = checked_quotes(lines, ["line_no"], "lenient").select("line_no", "broken")
+    assert "lambda" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    broken = {r["line_no"]: r["count"] for r in violations(lines, ["line_no"]).groupBy("line_no").count().collect()}
+    assert broken and {n: r["broken"] for n, r in by_line(counted).items() if r["broken"]} == broken
+
+
+def test_only_real_dates_are_read(spark):
+    texts = ["29/02/2024", "29/02/2023", "31/04/2024", "00/01/2024", "1/3/2024", "2024-01-15", "01/01/2024\n", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    read = rows.orderBy("n").select(date_fixed("text").alias("fixed"), date_dayfirst("text").alias("dayfirst")).collect()
+    assert [r.fixed for r in read] == [dt.date(2024, 2, 29), *[None] * 7]
+    assert [r.dayfirst for r in read] == [dt.date(2024, 2, 29), None, None, None, dt.date(2024, 3, 1), None, None, None]
