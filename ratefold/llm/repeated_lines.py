@@ -1,10 +1,10 @@
 r"""Text deduplication: passages that the corpus has had before are removed.
 
 A passage is a run of ``MIN_WORDS`` or more words; it may start and end anywhere
-in a line. Only few texts hold a repeated one, and winnowing finds them: every
-run of that many words is represented by the least hash of the short word
-n-grams in it. Equal runs have equal representatives, whatever stands around
-them, and neighbouring runs mostly share theirs, so a text has few.
+in a line. Only few texts hold a repeated one, and marks find them: every run of
+that many words is represented by the short word n-gram at its first mark, and the
+hashes of two words say whether they are one. Equal runs have equal representatives,
+whatever stands around them, and neighbouring runs mostly share theirs, so a text has few.
 
 Where a representative occurs more than once, the stretches of text that it stands
 for are compared. Inside a passage they are equal as a whole. At its edges they
@@ -12,27 +12,25 @@ differ, and there the runs themselves are hashed and each is compared with the
 first of its kind, which extends the match exactly to the passage's first and
 last word. The first copy stays, later ones go.
 
-Words are hashed and winnowed in Arrow batches; matching and cutting are DataFrame
-expressions. A passage in a third of all documents adds some rows per copy;
-copies are never paired with each other.
+All steps are DataFrame expressions. A passage in a third of all documents adds
+some rows per copy; copies are never paired with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratefold.llm.arrays import coefficients, mix, owners, segment_hashes, text_slices, words
 from ratefold.llm.sets import MAP_BITS
 from ratefold.llm.tables import read, stored
 
 MIN_WORDS = 50
 #: Words in the n-grams that represent longer runs.
 GRAM = 8
+#: One place in so many is a mark; each number is for runs without a mark by the one before.
+SHARES = (24, 8, 2)
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -41,95 +39,61 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _combined(values: np.ndarray, at: np.ndarray | slice, offsets: list[int]) -> np.ndarray:
-    """A hash of the values at these offsets from each position."""
-    total = np.zeros(len(values), dtype=np.uint64)[at]
-    for k, factor in zip(offsets, coefficients(len(offsets)), strict=False):
-        total += values[k:][at] * factor
-    return mix(total)
+def _words(text: str) -> Column:
+    """The hash of each word; numbers are hashed again much faster than words."""
+    return F.transform(F.split(F.btrim(text, F.lit(BLANKS)), r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
 
 
-def _grams(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the short n-gram that starts at each word, and the offsets of each text's words."""
-    starts, ends, bounds = words(data, offsets)
-    word, size = segment_hashes(data, starts, ends), min(GRAM, min_words - 1)
-    return _combined(word, slice(0, max(len(word) - size + 1, 0)), list(range(size))), bounds
+def _marks(words: Column, low: Column, high: Column, reach: int, shares: tuple[int, ...]) -> Column:
+    """The mark ``at`` of the runs that start at the words from ``first`` to ``last``, for all starts from ``low`` to ``high``.
 
+    A run's mark is the first of its ``reach`` first words where one of ``shares``
+    divides the hashes of this word and the next, taken together; a single frequent word
+    would mark too many places. The next share is for runs without a mark by the
+    one before. A run without any is marked by its own start.
+    """
+    if not shares:
+        return F.transform(F.sequence(low, high), lambda i: F.struct(i.alias("at"), i.alias("first"), i.alias("last")))
+    marked = F.transform(F.slice(words, low + 1, high - low + reach), lambda word, i: F.when(F.pmod(word.bitwiseXOR(F.get(words, low + i + 1)), F.lit(shares[0])) == 0, low + i))
 
-def _runs(grams: np.ndarray, at: np.ndarray, min_words: int) -> np.ndarray:
-    """A hash of all words of the run that begins at each of these positions."""
-    size = min(GRAM, min_words - 1)
-    last = min_words - size
-    return _combined(grams, at, sorted({*range(0, last, size), last}))
-
+    def spans(at: Column) -> Column:
+        start = lambda i: F.coalesce(F.get(at, i - 1) + 1, low)
+        near = F.transform(at, lambda x, i: F.struct(x.alias("at"), F.greatest(start(i), x - reach + 1).alias("first"), F.least(x, high).alias("last")))
+        far = F.transform(at, lambda x, i: F.struct(start(i).alias("first"), F.least(x - reach, high).alias("last")))
+        some = lambda span: span["first"] <= span["last"]
+        rest = F.transform(F.filter(far, some), lambda span: _marks(words, span["first"], span["last"], reach, shares[1:]))
+        return F.concat(F.filter(near, some), F.flatten(rest))
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of each ``width`` neighbouring values."""
-    done = 1
-    while done < width:
-        step = min(done, width - done)
-        values = np.minimum(values[:-step], values[step:])
-        done += step
-    return values
+    # The last mark lies just out of reach, so what no other covers is left to the next share.
+    return _with(F.concat(F.filter(marked, lambda x: x.isNotNull()), F.array(high + reach)), spans)
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The text of each stretch, and its ``hash``, ``first``, ``last`` and ``content``.
+def _all_stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """``hash``, ``first``, ``last`` and ``content`` of the stretches of every text; ``texts`` has ``id``, ``version`` and ``text``.
 
-    The runs that start at the words from ``first`` to ``last`` have the same
-    representative; ``content`` is a hash of all their words.
+    The runs that start at the words from ``first`` to ``last`` have the same mark;
+    ``hash`` is that of the words there, ``content`` that of all words of these runs.
     """
-    grams, bounds = _grams(data, offsets, min_words)
-    owner = owners(bounds)
-    if len(owner) < min_words:
-        none = np.empty(0, dtype=np.int64)
-        return none, {"hash": none, "first": none.astype(np.int32), "last": none.astype(np.int32), "content": none}
-    least = _least(grams, min_words - min(GRAM, min_words - 1) + 1)
-    starts_in, ends_in = owner[: len(least)], owner[min_words - 1 :]
-    new = np.ones(len(least), dtype=bool)
-    new[1:] = (least[1:] != least[:-1]) | (starts_in[1:] != starts_in[:-1])
-    first = np.flatnonzero(new & (starts_in == ends_in))
-    text = owner[first]
-    last = bounds[text + 1] - min_words
-    more = np.flatnonzero(text[1:] == text[:-1])
-    last[more] = first[more + 1] - 1
-    # The first and the last run of a stretch overlap, so together they have all its words.
-    content = mix(_runs(grams, first, min_words) + mix(_runs(grams, last, min_words) + (last - first).astype(np.uint64)))
-    places = {"first": (first - bounds[text]).astype(np.int32), "last": (last - bounds[text]).astype(np.int32)}
-    return text, {"hash": least[first].view(np.int64), **places, "content": content.view(np.int64)}
-
-
-def _named(part: pa.RecordBatch, text: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    names = {c: part.column(c).take(pa.array(text)) for c in ("id", "version")}
-    return pa.record_batch(names | {c: pa.array(v) for c, v in columns.items()})
-
-
-def _all_stretches(texts: DataFrame, min_words: int) -> DataFrame:
-    """The stretches of every text; ``texts`` has ``id``, ``version`` and ``text``."""
+    gram = max(2, min(GRAM, min_words - 1))
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in text_slices(batch, "text"):
-                yield _named(part, *_stretches(data, offsets, min_words))
+    def stretches(words: Column) -> Column:
+        marks = _marks(words, F.lit(0), F.size(words) - min_words, min_words - gram + 1, SHARES)
+        gram_at = lambda m: F.xxhash64(F.slice(words, m["at"] + 1, F.lit(gram)))
+        content = lambda m: F.xxhash64(F.slice(words, m["first"] + 1, m["last"] - m["first"] + min_words))
+        named = F.transform(marks, lambda m: F.struct(gram_at(m).alias("hash"), m["first"].alias("first"), m["last"].alias("last"), content(m).alias("content")))
+        return F.when(F.size(words) >= min_words, named)
 
-    return texts.mapInArrow(find, "id bigint, version bigint, hash bigint, first int, last int, content bigint")
+    return texts.select("id", "version", F.inline(_with(_words("text"), stretches)))
 
 
 def _single_runs(texts: DataFrame, min_words: int) -> DataFrame:
     """``at`` and ``hash`` of each run in the ``stretches`` of these texts."""
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in text_slices(batch, "text"):
-                grams, bounds = _grams(data, offsets, min_words)
-                lists = part.column("stretches")
-                first, last = (side.to_numpy().astype(np.int64) for side in lists.flatten().flatten())
-                length = last - first + 1
-                text = np.repeat(np.repeat(np.arange(part.num_rows), lists.value_lengths().to_numpy()), length)
-                at = np.arange(len(text)) + np.repeat(first - np.cumsum(length) + length, length)
-                yield _named(part, text, {"at": at.astype(np.int32), "hash": _runs(grams, bounds[text] + at, min_words).view(np.int64)})
+    def runs(words: Column) -> Column:
+        run = lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, F.lit(min_words))).alias("hash"))
+        return F.flatten(F.transform("stretches", lambda s: F.transform(F.sequence(s["first"], s["last"]), run)))
 
-    return texts.mapInArrow(find, "id bigint, version bigint, at int, hash bigint")
+    return texts.select("id", "version", F.inline(_with(_words("text"), runs)))
 
 
 def _version(text: str) -> Column:
@@ -159,9 +123,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     of ``doc_id``; a copy that overlaps the first one in the same text stays.
     """
     found = stored(_all_stretches(documents.select(F.col("doc_id").cast("bigint").alias("id"), _version("text").alias("version"), "text"), min_words))
-    # Equal runs of one text that do not overlap can share one stretch only if it is that long.
-    several = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.max(F.col("last") - F.col("first")).alias("stretch"), (F.min("content") != F.max("content")).alias("mixed"))
-    several = several.where((F.col("n") > 1) | (F.col("stretch") >= min_words)).select("hash", (F.col("mixed") | (F.col("stretch") >= min_words)).alias("mixed"))
+    several = found.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), (F.min("content") != F.max("content")).alias("mixed")).where("n > 1").drop("n")
     shared = found.join(several, "hash")
 
     def repeats(rows: DataFrame, key: list[str], at: str) -> DataFrame:

@@ -202,6 +202,17 @@ def test_removed_passages_equal_a_search_of_all_runs(spark):
     assert found == expected
 
 
+def test_passages_are_found_without_python_workers(spark):
+    """Made-up texts: one repeats a word, so all its runs are equal, and one is too short for any."""
+    texts = spark.createDataFrame([(1, 0, " ".join(["n"] * 80)), (2, 0, " ".join(f"w{k}" for k in range(300))), (3, 0, "a b"), (4, 0, None)], "id bigint, version bigint, text string")
+    found = repeated_lines._all_stretches(texts, 50)
+    runs = repeated_lines._single_runs(texts.where("id = 2").selectExpr("*", "array(named_struct('first', 3, 'last', 5)) AS stretches"), 50)
+    assert not any("MapInArrow" in f._jdf.queryExecution().toString() for f in (found, runs))
+    starts = {k: sorted(s for r in found.collect() if r.id == k for s in range(r.first, r.last + 1)) for k in range(1, 5)}
+    assert starts == {1: list(range(31)), 2: list(range(251)), 3: [], 4: []}
+    assert [r["at"] for r in runs.collect()] == [3, 4, 5]
+
+
 def test_urls_follow_rules_then_templates(spark):
     urls = ["http://A.Example.ORG/es/1?x", "https://example.org/en/12", "http://b.org", "http://x.com/de/5#a", None, "no url", "http://shop.net/de/7"]
     urls += [f"http://s{k}.com/de/{k}" for k in range(40)]
