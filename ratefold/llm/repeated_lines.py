@@ -39,33 +39,39 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _words(text: str) -> Column:
-    """The hash of each word; numbers are hashed again much faster than words."""
-    return F.transform(F.split(F.btrim(text, F.lit(BLANKS)), r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
+def _hashed(texts: DataFrame, *others: str) -> DataFrame:
+    """``words``, the hash of each word of the texts; numbers are hashed again much faster than words."""
+    words = F.split(F.btrim("text", F.lit(BLANKS)), r"[\x20\x09-\x0D]+")
+    return texts.select("id", "version", *others, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
 
 
-def _marks(words: Column, low: Column, high: Column, reach: int, shares: tuple[int, ...]) -> Column:
+def _hash_of(start: str, length: Column) -> Column:
+    """A hash of so many ``words`` from a position on. Outside of lambda functions, Spark compiles it."""
+    return F.xxhash64(F.slice("words", F.col(start) + 1, length))
+
+
+def _marks(pairs: Column, low: Column, high: Column, reach: int, shares: tuple[int, ...]) -> Column:
     """The mark ``at`` of the runs that start at the words from ``first`` to ``last``, for all starts from ``low`` to ``high``.
 
     A run's mark is the first of its ``reach`` first words where one of ``shares``
-    divides the hashes of this word and the next, taken together; a single frequent word
-    would mark too many places. The next share is for runs without a mark by the
+    divides the number in ``pairs``, which stands for this word and the next; a single
+    frequent word would mark too many places. The next share is for runs without a mark by the
     one before. A run without any is marked by its own start.
     """
     if not shares:
         return F.transform(F.sequence(low, high), lambda i: F.struct(i.alias("at"), i.alias("first"), i.alias("last")))
-    marked = F.transform(F.slice(words, low + 1, high - low + reach), lambda word, i: F.when(F.pmod(word.bitwiseXOR(F.get(words, low + i + 1)), F.lit(shares[0])) == 0, low + i))
+    marked = F.transform(F.slice(pairs, low + 1, high - low + reach), lambda pair, i: F.when(pair % shares[0] == 0, i))
 
     def spans(at: Column) -> Column:
         start = lambda i: F.coalesce(F.get(at, i - 1) + 1, low)
         near = F.transform(at, lambda x, i: F.struct(x.alias("at"), F.greatest(start(i), x - reach + 1).alias("first"), F.least(x, high).alias("last")))
         far = F.transform(at, lambda x, i: F.struct(start(i).alias("first"), F.least(x - reach, high).alias("last")))
         some = lambda span: span["first"] <= span["last"]
-        rest = F.transform(F.filter(far, some), lambda span: _marks(words, span["first"], span["last"], reach, shares[1:]))
+        rest = F.transform(F.filter(far, some), lambda span: _marks(pairs, span["first"], span["last"], reach, shares[1:]))
         return F.concat(F.filter(near, some), F.flatten(rest))
 
     # The last mark lies just out of reach, so what no other covers is left to the next share.
-    return _with(F.concat(F.filter(marked, lambda x: x.isNotNull()), F.array(high + reach)), spans)
+    return _with(F.concat(F.transform(F.filter(marked, lambda i: i.isNotNull()), lambda i: low + i), F.array(high + reach)), spans)
 
 
 def _all_stretches(texts: DataFrame, min_words: int) -> DataFrame:
@@ -75,25 +81,20 @@ def _all_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     ``hash`` is that of the words there, ``content`` that of all words of these runs.
     """
     gram = max(2, min(GRAM, min_words - 1))
-
-    def stretches(words: Column) -> Column:
-        marks = _marks(words, F.lit(0), F.size(words) - min_words, min_words - gram + 1, SHARES)
-        gram_at = lambda m: F.xxhash64(F.slice(words, m["at"] + 1, F.lit(gram)))
-        content = lambda m: F.xxhash64(F.slice(words, m["first"] + 1, m["last"] - m["first"] + min_words))
-        named = F.transform(marks, lambda m: F.struct(gram_at(m).alias("hash"), m["first"].alias("first"), m["last"].alias("last"), content(m).alias("content")))
-        return F.when(F.size(words) >= min_words, named)
-
-    return texts.select("id", "version", F.inline(_with(_words("text"), stretches)))
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda word, after: word.bitwiseXOR(after))
+    marks = _with(pairs, lambda pairs: _marks(pairs, F.lit(0), F.size(pairs) - min_words, min_words - gram + 1, SHARES))
+    marked = _hashed(texts).withColumn("marks", F.when(F.size("words") >= min_words, marks))
+    # An inner generator would have the marks computed twice, to leave out texts without any.
+    placed = marked.select("id", "version", "words", F.inline_outer("marks")).where("at is not null")
+    content = _hash_of("first", F.col("last") - F.col("first") + min_words)
+    return placed.select("id", "version", _hash_of("at", F.lit(gram)).alias("hash"), "first", "last", content.alias("content"))
 
 
 def _single_runs(texts: DataFrame, min_words: int) -> DataFrame:
     """``at`` and ``hash`` of each run in the ``stretches`` of these texts."""
-
-    def runs(words: Column) -> Column:
-        run = lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(words, i + 1, F.lit(min_words))).alias("hash"))
-        return F.flatten(F.transform("stretches", lambda s: F.transform(F.sequence(s["first"], s["last"]), run)))
-
-    return texts.select("id", "version", F.inline(_with(_words("text"), runs)))
+    placed = _hashed(texts, "stretches").select("id", "version", "words", F.inline("stretches"))
+    runs = placed.select("id", "version", "words", F.explode(F.sequence("first", "last")).alias("at"))
+    return runs.select("id", "version", "at", _hash_of("at", F.lit(min_words)).alias("hash"))
 
 
 def _version(text: str) -> Column:

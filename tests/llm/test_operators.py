@@ -213,6 +213,14 @@ def test_passages_are_found_without_python_workers(spark):
     assert [r["at"] for r in runs.collect()] == [3, 4, 5]
 
 
+def test_runs_of_words_are_hashed_in_compiled_code(spark):
+    """Spark interprets lambda functions, which is slow for long runs; only single words are hashed in one."""
+    texts = spark.createDataFrame([(1, 0, "a b", [(0, 0)])], "id bigint, version bigint, text string, stretches array<struct<first:int,last:int>>")
+    for found in (repeated_lines._all_stretches(texts, 50), repeated_lines._single_runs(texts, 50)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "xxhash64(slice(" in plan and not re.search(r"lambdafunction\([^\n]*xxhash64\(slice\(", plan)
+
+
 def test_urls_follow_rules_then_templates(spark):
     urls = ["http://A.Example.ORG/es/1?x", "https://example.org/en/12", "http://b.org", "http://x.com/de/5#a", None, "no url", "http://shop.net/de/7"]
     urls += [f"http://s{k}.com/de/{k}" for k in range(40)]
