@@ -30,7 +30,7 @@ MIN_WORDS = 50
 #: Words in the n-grams that represent longer runs.
 GRAM = 8
 #: One place in so many is a mark; each number is for runs without a mark by the one before.
-SHARES = (24, 8, 2)
+SHARES = (32, 16, 8, 2)
 BLANKS = " \t\n\x0b\x0c\r"
 
 
@@ -41,7 +41,8 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _hashed(texts: DataFrame, *others: str) -> DataFrame:
     """``words``, the hash of each word of the texts; numbers are hashed again much faster than words."""
-    words = F.split(F.btrim("text", F.lit(BLANKS)), r"[\x20\x09-\x0D]+")
+    # Spark splits at a single character much faster than at a pattern.
+    words = F.array_remove(F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " "), "")
     return texts.select("id", "version", *others, F.transform(words, lambda word: F.xxhash64(word)).alias("words"))
 
 
@@ -81,7 +82,8 @@ def _all_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     ``hash`` is that of the words there, ``content`` that of all words of these runs.
     """
     gram = max(2, min(GRAM, min_words - 1))
-    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda word, after: word.bitwiseXOR(after))
+    # Without the shift, all pairs of equal words would have the number 0, which every share divides.
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda word, after: word.bitwiseXOR(F.shiftleft(after, 1)))
     marks = _with(pairs, lambda pairs: _marks(pairs, F.lit(0), F.size(pairs) - min_words, min_words - gram + 1, SHARES))
     marked = _hashed(texts).withColumn("marks", F.when(F.size("words") >= min_words, marks))
     # An inner generator would have the marks computed twice, to leave out texts without any.

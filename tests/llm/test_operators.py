@@ -1,6 +1,7 @@
 """The corpus operators against plain Python, on small rows with odd cases. All texts are made up."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -213,6 +214,14 @@ def test_passages_are_found_without_python_workers(spark):
     assert [r["at"] for r in runs.collect()] == [3, 4, 5]
 
 
+def test_doubled_words_do_not_add_stretches(spark):
+    """Made-up text in which every word stands twice, between blanks of all kinds."""
+    text = "\n " + "".join(f"w{k // 2}{blank}" for k, blank in zip(range(2000), itertools.cycle([" ", "\t\t", "\r\n", "\x0b", " \x0c"])))
+    found = repeated_lines._all_stretches(spark.createDataFrame([(1, 0, text)], "id bigint, version bigint, text string"), 50).collect()
+    assert sorted(s for r in found for s in range(r.first, r.last + 1)) == list(range(1951))
+    assert len(found) < 2000 / 8
+
+
 def test_runs_of_words_are_hashed_in_compiled_code(spark):
     """Spark interprets lambda functions, which is slow for long runs; only single words are hashed in one."""
     texts = spark.createDataFrame([(1, 0, "a b", [(0, 0)])], "id bigint, version bigint, text string, stretches array<struct<first:int,last:int>>")
